@@ -4,6 +4,10 @@ A window with an ``orderBy`` and no ``partitionBy`` sends every row to one task.
 range-partition the rows on the order keys instead, number or sum within each range in
 parallel, and add each range's offset from a table with one row per range (so its size is
 bounded by the number of ranges, not by the data).
+
+The range a row falls in is read once and checkpointed to the shared checkpoint folder:
+range bounds are sampled from the input, so two evaluations of the same plan could draw
+different bounds, and the per-range offsets must come from the same assignment as the rows.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlab.session import checkpoint_dir
+
 
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -20,6 +26,12 @@ def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and read it back, cutting lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
               num_ranges: int | None = None) -> DataFrame:
     """Add a 1-based ``position_col`` following ``order``, which must be a total order.
@@ -29,9 +41,9 @@ def positions(df: DataFrame, order: Sequence[Column], position_col: str = "posit
     """
     n = _num_ranges(df, num_ranges)
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
+    local = _materialize(ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
+    ))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -66,9 +78,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
         Window.partitionBy(*group_cols, "_range").orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.select(
+    local = _materialize(ranged.select(
         "*", *[F.sum(v).over(inside).alias(f"_local_{v}") for v in value_cols]
-    )
+    ))
     blocks = local.groupBy(*group_cols, "_range").agg(
         *[F.sum(v).alias(f"_block_{v}") for v in value_cols]
     )

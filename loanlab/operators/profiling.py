@@ -213,7 +213,7 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
             F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in cols])
         ).alias("p")
     ).select("p.column_name", "p.value").filter(F.col("value").isNotNull())
-    distinct = pairs.groupBy("column_name", "value").agg().groupBy("column_name").agg(
+    distinct = pairs.distinct().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_distinct")
     )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")

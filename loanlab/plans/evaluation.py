@@ -1,0 +1,145 @@
+"""Evaluation of stored model runs: one row per run of each metric over its held-out loans.
+
+The scored table holds, per run and scored loan, the true label, the predicted label and the
+model's class vectors. A run's score is P(default) when a probability exists, else the SVM
+margin (element 1 of the raw prediction).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanlab.functions.columns import run_score
+from loanlab.operators import metrics
+from loanlab.operators.filters import equality_filter
+from loanlab.sources.tables import holdout_scores
+
+RUN = ["run_name"]
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdout_scores(spark, data_dir).select(
+        "run_name", "loan_id", F.col("is_default").alias("label"), "prediction",
+        run_score().alias("score"),
+    )
+
+
+def positive_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P(default) of each scored row: element 1 of the probability vector, null without one."""
+    return holdout_scores(spark, data_dir).select(
+        "run_name", "loan_id", "is_default", F.get(F.col("probability"), 1).alias("score")
+    )
+
+
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.confusion_counts(_scored(spark, data_dir), RUN)
+
+
+def _metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    counts = metrics.threshold_metrics(metrics.confusion_counts(_scored(spark, data_dir), RUN))
+    return counts.select("run_name", name)
+
+
+def accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metric(spark, data_dir, "accuracy")
+
+
+def precision_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metric(spark, data_dir, "precision")
+
+
+def recall_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metric(spark, data_dir, "recall")
+
+
+def f1_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metric(spark, data_dir, "f1")
+
+
+def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_auc(_scored(spark, data_dir), RUN)
+
+
+def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.binned_roc_auc(_scored(spark, data_dir), RUN, num_bins=1000)
+
+
+def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_curve(_scored(spark, data_dir), RUN)
+
+
+def holdout_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.binary_metrics(_scored(spark, data_dir), RUN)
+
+
+def svm_true_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows of the SVM run that are true positives, kept by an equality filter."""
+    rows = holdout_scores(spark, data_dir).select("run_name", "loan_id", "is_default", "prediction")
+    return equality_filter(rows, run_name="svm_all", prediction=1.0, is_default=1)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+
+_SCORED_SQL = """(SELECT run_name, loan_id, is_default AS label, prediction,
+  CASE WHEN probability IS NOT NULL THEN probability[2] ELSE raw_prediction[2] END AS score
+  FROM holdout_scores)"""
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT run_name,
+  CAST(count(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS tp,
+  CAST(count(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS fp,
+  CAST(count(*) FILTER (WHERE label = 1 AND prediction = 0) AS BIGINT) AS fn,
+  CAST(count(*) FILTER (WHERE label = 0 AND prediction = 0) AS BIGINT) AS tn
+FROM {_SCORED_SQL} GROUP BY run_name
+"""
+
+_RATES_SQL = f"""(SELECT run_name, tp, fp, fn, tn,
+  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp)::DOUBLE END AS precision,
+  CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn)::DOUBLE END AS recall,
+  CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + fn + tn)::DOUBLE END AS accuracy,
+  CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn)::DOUBLE END AS f1
+  FROM ({CONFUSION_COUNTS_SQL}))"""
+
+ACCURACY_BY_RUN_SQL = f"SELECT run_name, accuracy FROM {_RATES_SQL}"
+PRECISION_BY_RUN_SQL = f"SELECT run_name, precision FROM {_RATES_SQL}"
+RECALL_BY_RUN_SQL = f"SELECT run_name, recall FROM {_RATES_SQL}"
+F1_BY_RUN_SQL = f"SELECT run_name, f1 FROM {_RATES_SQL}"
+
+ROC_AUC_BY_RUN_SQL = f"""
+WITH s AS (SELECT run_name, score, count(*) FILTER (WHERE label = 1) AS pos,
+                  count(*) FILTER (WHERE label = 0) AS neg
+           FROM {_SCORED_SQL} WHERE score IS NOT NULL GROUP BY run_name, score),
+c AS (SELECT *, sum(neg) OVER (PARTITION BY run_name ORDER BY score
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg FROM s)
+SELECT run_name, CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+  ELSE sum(pos * (cum_neg - neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE) END AS auc
+FROM c GROUP BY run_name
+"""
+
+ROC_CURVE_POINTS_SQL = f"""
+WITH s AS (SELECT run_name, score, count(*) FILTER (WHERE label = 1) AS pos,
+                  count(*) FILTER (WHERE label = 0) AS neg
+           FROM {_SCORED_SQL} WHERE score IS NOT NULL GROUP BY run_name, score),
+c AS (SELECT *, sum(pos) OVER w AS ge_pos, sum(neg) OVER w AS ge_neg,
+             sum(pos) OVER (PARTITION BY run_name) AS p, sum(neg) OVER (PARTITION BY run_name) AS n
+      FROM s WINDOW w AS (PARTITION BY run_name ORDER BY score DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run_name, CAST(score AS DOUBLE) AS threshold, ge_pos / p::DOUBLE AS tpr, ge_neg / n::DOUBLE AS fpr
+FROM c WHERE p > 0 AND n > 0
+"""
+
+HOLDOUT_METRICS_BY_RUN_SQL = f"""
+SELECT r.run_name, CAST(tp + fp + fn + tn AS BIGINT) AS n, tp, fp, fn, tn,
+       precision, recall, accuracy, f1, a.auc
+FROM {_RATES_SQL} r LEFT JOIN ({ROC_AUC_BY_RUN_SQL}) a ON r.run_name = a.run_name
+"""
+
+POSITIVE_SCORE_SQL = """
+SELECT run_name, loan_id, is_default, probability[2] AS score FROM holdout_scores
+"""
+
+MATCHING_ROWS_FILTER_SQL = """
+SELECT run_name, loan_id, is_default, prediction FROM holdout_scores
+WHERE run_name = 'svm_all' AND prediction = 1.0 AND is_default = 1
+"""
