@@ -157,3 +157,56 @@ def approx_undersample(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     """Keep every smaller-class row and each larger-class row with probability m / M."""
     loans = loan_records(spark, data_dir).select("loan_id", LABEL)
     return sample_by_fraction(loans, LABEL, "loan_id", seed)
+
+
+# --- reference SQL (DuckDB, tables as views) for the exact jobs ---------------------------------
+
+_DICTIONARY_CTE = "dictionary AS (SELECT column_name, label, CAST(row_number() OVER (" \
+    "PARTITION BY column_name ORDER BY n DESC, label) - 1 AS INTEGER) AS code, " \
+    "CAST(n AS BIGINT) AS n FROM (SELECT column_name, label, count(*) AS n FROM (" + \
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(\"{c}\" AS VARCHAR) AS label FROM loan_records"
+        for c in CATEGORY_COLUMNS
+    ) + ") WHERE label IS NOT NULL GROUP BY column_name, label))"
+
+_CODE_JOINS = " ".join(
+    f"JOIN dictionary d_{c} ON d_{c}.column_name = '{c}' AND d_{c}.label = l.\"{c}\""
+    for c in CATEGORY_COLUMNS
+)
+
+CATEGORY_DICTIONARY_SQL = f"WITH {_DICTIONARY_CTE} SELECT * FROM dictionary"
+
+CATEGORY_INDEX_SQL = f"""
+WITH {_DICTIONARY_CTE}
+SELECT l.loan_id, {", ".join(f"CAST(d_{c}.code AS DOUBLE) AS {c}_index" for c in CATEGORY_COLUMNS)}
+FROM loan_records l {_CODE_JOINS}
+"""
+
+_COMPLETE = " AND ".join(
+    [f'l."{c}" IS NOT NULL' for c in CATEGORY_COLUMNS]
+    + [f"l.{c} IS NOT NULL AND NOT isnan(l.{c})" for c in NUMERIC_FEATURES]
+    + ["l.is_default IS NOT NULL"]
+)
+
+_VECTOR = "[" + ", ".join(
+    f"CAST(d_{c[:-len('_index')]}.code AS DOUBLE)" if c.endswith("_index") else f"CAST(l.{c} AS DOUBLE)"
+    for c in FEATURE_COLUMNS
+) + "]"
+
+_VECTORS_CTE = f"""vectors AS (
+  SELECT l.loan_id, {_VECTOR} AS features, l.is_default
+  FROM loan_records l {_CODE_JOINS} WHERE {_COMPLETE})"""
+
+FEATURE_VECTORS_SQL = f"WITH {_DICTIONARY_CTE}, {_VECTORS_CTE} SELECT * FROM vectors"
+
+MINORITY_NEIGHBOURS_SQL = f"""
+WITH {_DICTIONARY_CTE}, {_VECTORS_CTE},
+points AS (SELECT loan_id, any_value(features) AS features FROM vectors WHERE is_default = 1
+           GROUP BY loan_id),
+pairs AS (SELECT a.loan_id, b.loan_id AS neighbour_id,
+                 list_distance(a.features, b.features) AS distance
+          FROM points a JOIN points b ON a.loan_id <> b.loan_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY distance, neighbour_id) AS rank
+           FROM pairs)
+SELECT loan_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM ranked WHERE rank <= 5
+"""

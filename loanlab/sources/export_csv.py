@@ -58,14 +58,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             F.regexp_extract_all(F.concat(F.lit(","), F.col("clean")), F.lit("," + _FIELD), 1),
         ),
     )
+    # Unquote every field once, as one array expression: "" is null, a quoted field loses its
+    # outer quotes and its doubled inner quotes.
+    texts = F.transform(
+        F.col("_fields"),
+        lambda f: F.when(f == F.lit(""), F.lit(None).cast("string"))
+        .when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
+        .otherwise(f),
+    )
+    staged = staged.withColumn("_texts", texts)
     values, oks = [], []
     for i, (name, sql_type) in enumerate(EXPORT_COLUMNS):
-        raw = F.get(F.col("_fields"), i)
-        text = (
-            F.when(raw == F.lit(""), F.lit(None).cast("string"))
-            .when(raw.startswith('"'), F.regexp_replace(F.expr(f"substring(_fields[{i}], 2, length(_fields[{i}]) - 2)"), '""', '"'))
-            .otherwise(raw)
-        )
+        text = F.get(F.col("_texts"), i)
         value, ok = _typed(text, sql_type)
         values.append(value.alias(name))
         oks.append(ok)
