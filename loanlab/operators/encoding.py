@@ -43,9 +43,10 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
     """Add ``<col><suffix>`` codes (doubles) from ``dictionary``; rows with a null or a label
     missing from the dictionary are dropped (inner joins).
 
-    The dictionary is counted first and broadcast only when it is small enough.
+    The dictionary is counted first and broadcast only when it is small enough; it is cached
+    so the count and the joins share one computation of it.
     """
-    dictionary = dictionary.select("column_name", "label", "code")
+    dictionary = dictionary.select("column_name", "label", "code").persist()
     rows = dictionary.count()
     out = df
     for c in cols:

@@ -26,12 +26,13 @@ def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and read it back, cutting lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+
 def positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
               num_ranges: int | None = None) -> DataFrame:
     """Add a 1-based ``position_col`` following ``order``, which must be a total order.
@@ -41,7 +42,7 @@ def positions(df: DataFrame, order: Sequence[Column], position_col: str = "posit
     """
     n = _num_ranges(df, num_ranges)
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = _materialize(ranged.withColumn(
+    local = checkpoint_frame(ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     ))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
@@ -78,7 +79,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
         Window.partitionBy(*group_cols, "_range").orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = _materialize(ranged.select(
+    local = checkpoint_frame(ranged.select(
         "*", *[F.sum(v).over(inside).alias(f"_local_{v}") for v in value_cols]
     ))
     blocks = local.groupBy(*group_cols, "_range").agg(
