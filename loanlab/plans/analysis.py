@@ -197,7 +197,7 @@ def approx_loan_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     ).select(F.col("z.p").alias("p"), F.col("z.value").cast("double").alias("value"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB) ----------------------------------------------------------------
 
 _TENURE_SQL = """(CASE WHEN work_year = '< 1 year' THEN 0
             WHEN regexp_extract(work_year, '^([0-9]+)', 1) <> ''

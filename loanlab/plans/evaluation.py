@@ -79,7 +79,7 @@ def svm_true_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     return equality_filter(rows, run_name="svm_all", prediction=1.0, is_default=1)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB) ----------------------------------------------------------------
 
 _SCORED_SQL = """(SELECT run_name, loan_id, is_default AS label, prediction,
   CASE WHEN probability IS NOT NULL THEN probability[2] ELSE raw_prediction[2] END AS score

@@ -159,7 +159,7 @@ def approx_undersample(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     return sample_by_fraction(loans, LABEL, "loan_id", seed)
 
 
-# --- reference SQL (DuckDB, tables as views) for the exact jobs ---------------------------------
+# --- the same results stated in SQL (DuckDB, tables as views) for the exact jobs ---------------------------------
 
 _DICTIONARY_CTE = "dictionary AS (SELECT column_name, label, CAST(row_number() OVER (" \
     "PARTITION BY column_name ORDER BY n DESC, label) - 1 AS INTEGER) AS code, " \

@@ -148,7 +148,7 @@ def statistics_main_run(spark: SparkSession, data_dir: str,
     return result
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ---------------------------
+# --- the same results stated in SQL (DuckDB, tables registered as views by name) ---------------------------
 
 INDUSTRY_RANK_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, industry) AS INTEGER) AS position, industry, n

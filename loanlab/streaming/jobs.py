@@ -305,7 +305,7 @@ def start_score_applications(spark: SparkSession, folder: str, model, dictionary
     return start_per_file(lines, write, checkpoint, trigger)
 
 
-# --- reference SQL (DuckDB, tables as views): the final state once every row is processed ------
+# --- the same results stated in SQL (DuckDB, tables as views): the final state once every row is processed ------
 
 INDUSTRY_COUNTS_SQL = """
 SELECT industry, CAST(count(*) AS BIGINT) AS n FROM loan_records GROUP BY industry

@@ -1,4 +1,4 @@
-"""Every job with an exact result matches its reference SQL run by DuckDB on the same tables."""
+"""Every job with an exact result matches its SQL statement run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -55,7 +55,7 @@ def test_csv_ingest_over_two_arrivals_matches_batch_load(spark, data_dir):
     table, quarantine = fresh_output(spark, "t"), fresh_output(spark, "q")
     checkpoint = fresh_output(spark, "ck")
     for i, part in enumerate((names[::2], names[1::2])):
-        _write_files(lines.filter(lines.file_name.isin(part)), f"{folder}/round{i}")
+        _write_files(lines.filter(lines.file_name.isin(part)), f"{folder}/arrival{i}")
         loaded = jobs.run_csv_ingest(spark, folder, table, quarantine, checkpoint)
     again = jobs.run_csv_ingest(spark, folder, table, quarantine, checkpoint)
     batch = ingest.loan_csv_load(spark, data_dir)
