@@ -129,3 +129,18 @@ def test_smote_export_balances(spark):
     counts = {r[0]: r[1] for r in out.groupBy("is_default").count().collect()}
     assert len(set(counts.values())) == 1
     assert out.filter(~F.col("is_synthetic") & F.col("base_id").isNotNull()).count() == 0
+
+
+def test_exact_undersample_with_a_heavily_repeated_key(spark, monkeypatch):
+    from loanlab.operators import sampling
+    monkeypatch.setattr(sampling, "COPY_CHUNK", 700)
+    # Made-up rows: one loan delivered 5,000 times in the larger class.
+    hot = spark.range(5000).selectExpr("7 AS loan_id", "0 AS is_default")
+    rest = spark.range(100, 6100).selectExpr("id AS loan_id", "CAST(id % 3 = 0 AS INT) AS is_default")
+    df = hot.unionByName(rest)
+    out = exact_undersample(df, "is_default", "loan_id", 3)
+    counts = {r[0]: r[1] for r in out.groupBy("is_default").count().collect()}
+    assert counts[0] == counts[1] == 2000
+    assert out.filter("loan_id = 7").count() <= 5000
+    again = exact_undersample(df.repartition(7), "is_default", "loan_id", 3)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
