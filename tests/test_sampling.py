@@ -45,6 +45,16 @@ def test_exact_neighbours_match_brute_force_across_slabs(spark):
     assert found == _brute(rows, 5)
 
 
+def test_exact_neighbours_with_a_crowded_slab(spark):
+    # A third of the points share one vector, so their slab is cut into blocks.
+    pts, rows = _points(spark, 240, 3, 5, dup_every=3)
+    got = exact_neighbours(pts, "id", "v", 5, slab_rows=30).collect()
+    found = {}
+    for r in sorted(got, key=lambda r: (r["id"], r["rank"])):
+        found.setdefault(r["id"], []).append(r["neighbour_id"])
+    assert found == _brute(rows, 5)
+
+
 def test_exact_neighbours_with_few_points(spark):
     pts, rows = _points(spark, 3, 2, 2)
     got = exact_neighbours(pts, "id", "v", 5).collect()
