@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.llm.benchmark_overlap import benchmark_matches
 from loanlab.llm.host_reputation import filter_urls, host_reputation, url_parts
+from loanlab.llm.language import fit_languages, predict_languages
 from loanlab.llm.line_quality import judge_lines
+from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
+from loanlab.llm.repeated_windows import remove_repeated
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block"))
@@ -41,9 +45,41 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, host_reputation(made.join(labels, "doc_id")), URL_RULES)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of at most 2,048 tokens."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token pieces of ``docs`` with a checksum of their ids and their places in sequences of 2,048 tokens.
+
+    ``tokenizer_dir`` holds the tokenizer file; by default it is the folder in TOKENIZER_DIR.
+    """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
-    pieces = tokenized_pieces(_table(spark, data_dir, "documents"), tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(tokenized_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2,048 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents; one document of each is kept."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model fitted on three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = fit_languages(docs.where("not held_out"))
+    return predict_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and a digest of every text after repeated passages are removed."""
+    kept = remove_repeated(_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item, its place and the similarity."""
+    return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
