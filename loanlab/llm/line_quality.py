@@ -10,6 +10,9 @@ A null text counts as a text without words: it is rejected and stays null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ NOTICES = (
 )
 # A sentence ends with one of these, perhaps followed by closing quotes or brackets.
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
-LINK_SEPARATOR = r"\||»|›|•"
+LINK_SEPARATOR = r"[|»›•]"
 NOISE = r"[#*$%&|<>]|!!"
 
 
@@ -50,8 +53,8 @@ def window_hashes(words: Column, n_words: Column) -> Column:
     """A 64-bit hash of each run of ``WINDOW`` words."""
     last = n_words - WINDOW
     return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))),
+        F.sequence(F.lit(1), last + 1),
+        lambda i: F.xxhash64(F.slice(words, i, WINDOW)),
     )).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -75,18 +78,18 @@ def repeated_words(hashes: Column) -> Column:
         lambda seen: seen.n)
 
 
-def is_notice(line: Column) -> Column:
-    return F.lower(line).rlike("|".join(NOTICES))
+def mentions(text: Column, phrases: Sequence[str]) -> Column:
+    """Whether a lower-cased text holds any of the phrases."""
+    return reduce(Column.__or__, (text.contains(phrase) for phrase in phrases))
 
 
 def line_passes(line: Column) -> Column:
-    """Whether one line with words is content: not boilerplate, navigation, noise or a fragment."""
-    n_words = F.regexp_count(line, F.lit(WORD))
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
+    """Whether a line with words is content: not navigation, noise or a fragment."""
+    few_words = F.regexp_count(line, F.lit(WORD)) < 10
     navigation = F.regexp_count(line, F.lit(LINK_SEPARATOR)) >= 2
-    noise = F.regexp_count(line, F.lit(NOISE)) * 5 > n_words
-    fragment = ~line.rlike(SENTENCE_END) & (n_words < 10)
-    return ~(boilerplate | navigation | noise | fragment)
+    noise = line.rlike(NOISE) & (F.regexp_count(line, F.lit(NOISE)) * 5 > F.regexp_count(line, F.lit(WORD)))
+    fragment = ~line.rlike(SENTENCE_END) & few_words
+    return ~(fragment | noise | navigation)
 
 
 def judge_lines(docs: DataFrame, text: str = "text", max_lost_share: float = 0.5,
@@ -100,21 +103,25 @@ def judge_lines(docs: DataFrame, text: str = "text", max_lost_share: float = 0.5
     characters, notices left aside.
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    names = ("words", "lines", "hashes", "good", "repeated", "n_words", "line_chars", "lost_chars")
+    names = ("words", "lines", "phrases", "content", "hashes", "good", "repeated", "n_words", "content_chars", "lost_chars")
     own = {name: f"_quality_{name}" for name in names}
-    words, lines, hashes, good, repeated, n_words, line_chars, lost_chars = (F.col(c) for c in own.values())
+    words, lines, phrases, content, hashes, good, repeated, n_words, content_chars, lost_chars = (
+        F.col(c) for c in own.values())
     judged = computed_once(docs, {
         own["words"]: F.regexp_extract_all(source, F.lit(WORD), F.lit(0)),
-        own["lines"]: F.filter(F.split(source, "\n"), lambda x: x.rlike(WORD))})
+        own["lines"]: F.filter(F.split(source, "\n"), lambda x: x.rlike(WORD)),
+        # most texts hold no such phrase at all, so their lines needn't be searched one by one
+        own["phrases"]: F.transform(F.array(F.lower(source)), lambda x: mentions(x, NOTICES + BOILERPLATE))[0]})
     judged = computed_once(judged, {
         own["n_words"]: F.size(words).cast("long"),
         own["hashes"]: window_hashes(words, F.size(words)),
-        own["good"]: F.filter(lines, lambda x: line_passes(x) & ~is_notice(x)),
-        own["line_chars"]: total_length(F.filter(lines, lambda x: ~is_notice(x)))})
+        own["content"]: F.when(phrases, F.filter(lines, lambda x: ~mentions(F.lower(x), NOTICES))).otherwise(lines)})
     judged = computed_once(judged, {
         own["repeated"]: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeated_words(hashes))
         .otherwise(0).cast("long"),
-        own["lost_chars"]: line_chars - total_length(good)})
+        own["content_chars"]: total_length(content),
+        own["good"]: F.filter(content, lambda x: ~(phrases & mentions(F.lower(x), BOILERPLATE)) & line_passes(x))})
+    judged = computed_once(judged, {own["lost_chars"]: content_chars - total_length(good)})
     failed = (n_words < min_words) | (repeated * 100 > n_words * max_repeat_pct)
     return computed_once(judged, {"quality": F.struct(
         n_words.alias("n_words"),
@@ -122,6 +129,6 @@ def judge_lines(docs: DataFrame, text: str = "text", max_lost_share: float = 0.5
         F.length(F.regexp_replace(source, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"), lost_chars.alias("lost_chars"), failed.alias("base_failed"),
-        (~failed & (F.size(good) > 0) & (lost_chars <= line_chars * max_lost_share)).alias("kept"),
+        (~failed & (F.size(good) > 0) & (lost_chars <= content_chars * max_lost_share)).alias("kept"),
         F.when(F.col(f"`{text}`").isNotNull(), F.array_join(good, "\n")).alias("clean_text"),
     )}).drop(*own.values())
