@@ -8,6 +8,7 @@ points to.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,25 +25,66 @@ from loanlab.session import checkpoint_dir
 _ENCODED: dict[int, WordIds] = {}
 
 
-class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit integers, encoded when first asked for.
+class WordIds:
+    """Token ids of texts as little-endian 32-bit integers, from the ids of their words.
 
-    The tokenizer must treat text between ASCII white space independently and drop the white
-    space. At most ``most`` words are kept; a full table starts anew.
+    The tokenizer must split text at white space and between letters and other signs, ignore the
+    white space and the case of letters, and mark each part's last token with ``</w>``; then a part
+    has the same ids in any text. Up to twice ``most`` words are kept: a full table becomes the old
+    one, from which words still in use come back.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_500_000):
-        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
-        return found
+    #: All ASCII signs, and the first bytes of characters that may be other signs, as ``!``.
+    SIGNS = bytes(33 if chr(b) in string.punctuation or b in (0xC2, *range(0xC4, 256)) else b for b in range(256))
 
-    def text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def __init__(self, tokenizer_json: str, most: int = 450_000):
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        self.known: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words, those of letters alone in one go."""
+        for word in [word for word in words if word in self.old]:
+            self.known[word] = self.old[word]
+            words.remove(word)
+        plain = [word for word in words if word.decode("utf-8", "replace").isalpha()]
+        joined = self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids
+        ids = np.array(joined, "<u4")
+        ends = 4 * np.flatnonzero(self.ends[ids]) + 4
+        if len(ends) == len(plain):  # one part for each word
+            packed, at = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist(), strict=True):
+                self.known[word], at = packed[at:end], end
+            words.difference_update(plain)
+        for word in words:
+            self.known[word] = self._encode(word)
+
+    def _words(self, text: bytes) -> list[bytes]:
+        signs = text.translate(self.SIGNS)
+        if b"!!" not in signs and b" !" not in signs and b"\xc3\x97" not in text and b"\xc3\xb7" not in text:
+            # every sign stands alone behind a letter or digit, so it can be parted from it
+            text = text.lower().replace(b".", b" . ").replace(b",", b" , ")
+        return text.split()
+
+    def texts(self, texts: list[bytes]) -> list[bytes]:
+        if len(self.known) > self.most:
+            self.old, self.known = self.known, {}
+        words = [self._words(text) for text in texts]
+        found = [list(map(self.known.get, own)) for own in words]
+        gaps = [[i for i, ids in enumerate(own) if ids is None] if None in own else [] for own in found]
+        missing = {own[i] for own, at in zip(words, gaps, strict=True) for i in at}
+        if missing:
+            self._learn(missing)
+        for own, ids, at in zip(words, found, gaps, strict=True):
+            for i in at:
+                ids[i] = self.known[own[i]]
+        return [b"".join(ids) for ids in found]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -65,10 +107,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048,
         words = _ENCODED.get(key) or _ENCODED.setdefault(key, WordIds(shared.value))
         end, seen = np.array([end_id], "<u4").tobytes(), [0] * (capacity + 1)
         part = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             rows: list[list] = [[] for _ in range(6)]
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = words.text(text or b"") + end
+            texts = words.texts([text or b"" for text in batch["text"].to_pylist()])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     length = len(own) // 4
