@@ -13,6 +13,7 @@ from loanlab.llm.language import fit_languages, predict_languages
 from loanlab.llm.line_quality import judge_lines
 from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
+from loanlab.llm.repeated_bytes import remove_repeated_bytes
 from loanlab.llm.repeated_windows import remove_repeated
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -83,3 +84,9 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item, its place and the similarity."""
     return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte counts and a digest of every text after repeated strings of 100 bytes are removed."""
+    kept = remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
