@@ -1,6 +1,6 @@
 """Remove long byte strings that already start earlier in the corpus.
 
-Every string of ``size`` bytes belongs to the smallest of its 40-byte pieces, its anchor, so equal
+Every string of ``size`` bytes belongs to the smallest of its 60-byte pieces, its anchor, so equal
 strings have equal anchors. Neighbouring strings with one anchor form a stretch. Where all
 stretches of an anchor are equal, as inside copies, a stretch is compared as a whole; only where
 they differ, at the ends of copied passages, are its strings compared one by one. A sketch of fixed
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from loanlab.llm.words import mix
 
-GRAM = 40
+GRAM = 60
 #: The sketch: 2^30 cells in 512 slices; two bits a cell (256 MB) go to every task.
 CELL_BITS, SLICE_BITS = 30, 21
 #: Longer texts are read in overlapping parts of this many bytes.
@@ -168,31 +168,33 @@ def _set_in(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
-    """Per document with repeated strings: ``doc_id`` and ``spans``, pairs of a first start and a number of starts."""
+    """Per document with repeated strings: ``doc_id`` and their starts, as ``single`` and ``packed`` spans.
+
+    A span is ``size`` times the first start plus the number of starts, which is below ``size``.
+    """
     sketch = sketch_anchors(texts, size)
     schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("doc_id", T.LongType()),
-                           T.StructField("start", T.LongType()), T.StructField("count", T.IntegerType()),
-                           T.StructField("spans", T.BinaryType())])
+                           T.StructField("span", T.LongType()), T.StructField("spans", T.BinaryType())])
 
     def compared(items: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, starts, counts = (np.concatenate(x) for x in zip(*items, strict=True))
-        order = np.lexsort((starts, ids, hashes))
-        hashes, ids, starts, counts = hashes[order], ids[order], starts[order], counts[order]
+        hashes, ids, spans = (np.concatenate(x) for x in zip(*items, strict=True))
+        order = np.lexsort((spans, ids, hashes))
+        hashes, ids, spans = hashes[order], ids[order], spans[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         # Only the earliest of equal strings has to be compared with other tasks'.
         for rows in np.array_split(np.flatnonzero(first), first.sum() // 100_000 + 1):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[rows].view(np.int64)), pa.array(ids[rows]), pa.array(starts[rows]),
-                 pa.array(counts[rows].astype(np.int32)), pa.nulls(len(rows), pa.binary())], names=schema.names)
-        ids, starts, counts = ids[~first], starts[~first], counts[~first]
-        order = np.lexsort((starts, ids))
-        ids, spans = ids[order], np.stack([starts[order], counts[order]], axis=1)
+                [pa.array(hashes[rows].view(np.int64)), pa.array(ids[rows]), pa.array(spans[rows]),
+                 pa.nulls(len(rows), pa.binary())], names=schema.names)
+        ids, spans = ids[~first], spans[~first]
+        order = np.lexsort((spans, ids))
+        ids, spans = ids[order], spans[order]
         owners, at = np.unique(ids, return_index=True)
         if len(owners):
             # Spread these rows by document: their hash only says where they go.
             yield pa.RecordBatch.from_arrays(
                 [pa.array(mix(owners.astype(np.uint64)).view(np.int64)), pa.array(owners), pa.nulls(len(owners), pa.int64()),
-                 pa.nulls(len(owners), pa.int32()), pa.array([x.tobytes() for x in np.split(spans, at[1:])], pa.binary())],
+                 pa.array([x.tobytes() for x in np.split(spans, at[1:])], pa.binary())],
                 names=schema.names)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +212,8 @@ def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
                     single = np.repeat(found.starts[differ] - np.cumsum(own) + own, own) + np.arange(own.sum())
                     if len(starts) + len(single):
                         hashes = np.concatenate([found.hashes(starts, counts + size - 1), found.hashes(single, size)])
-                        items.append((hashes, np.full(len(hashes), doc_id, np.int64), np.concatenate([starts, single]) + offset,
-                                      np.concatenate([counts, np.ones(len(single), np.int64)])))
+                        items.append((hashes, np.full(len(hashes), doc_id, np.int64),
+                                      np.concatenate([(starts + offset) * size + counts, (single + offset) * size + 1])))
                         held += len(hashes)
                     if held >= GATHERED:
                         yield from compared(items)
@@ -220,11 +222,9 @@ def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
             yield from compared(items)
 
     return (texts.mapInArrow(candidates, schema)
-            .selectExpr("*", "min(struct(doc_id, start)) over (partition by hash, spans is null) as first")
-            .where("spans is not null or struct(doc_id, start) > first")
-            .groupBy("doc_id").agg(F.collect_list(F.expr("if(spans is null, start, null)")).alias("starts"),
-                                   F.collect_list(F.expr("if(spans is null, count, null)")).alias("counts"),
-                                   F.collect_list("spans").alias("spans")))
+            .selectExpr("*", "min(struct(doc_id, span)) over (partition by hash, spans is null) as first")
+            .where("spans is not null or struct(doc_id, span) > first")
+            .groupBy("doc_id").agg(F.collect_list("span").alias("single"), F.collect_list("spans").alias("packed")))
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
@@ -240,13 +240,14 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts, counts, spans in zip(*(batch[c] for c in ("text", "starts", "counts", "spans")), strict=True):
+            for text, single, packed in zip(batch["text"], batch["single"], batch["packed"], strict=True):
                 text = text.as_py() or b""
-                n_removed = n_spans = 0
-                if starts.is_valid:
-                    own = np.stack([x.values.to_numpy(zero_copy_only=False).astype(np.int64) for x in (starts, counts)], axis=1)
-                    own = np.concatenate([own, *(np.frombuffer(x, np.int64).reshape(-1, 2) for x in spans.as_py())])
-                    edges = np.bincount(own[:, 0], minlength=len(text) + 1) - np.bincount(own.sum(axis=1) + size - 1, minlength=len(text) + 1)
+                if single.is_valid:
+                    spans = np.concatenate([single.values.to_numpy(zero_copy_only=False).astype(np.int64),
+                                            *(np.frombuffer(x, np.int64) for x in packed.as_py())])
+                    starts, counts = np.divmod(spans, size)
+                    edges = (np.bincount(starts, minlength=len(text) + 1)
+                             - np.bincount(starts + counts + size - 1, minlength=len(text) + 1))
                     removed = np.cumsum(edges[:-1]) > 0
                     n_removed, n_spans = int(removed.sum()), int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
                     rows.append((np.frombuffer(text, np.uint8)[~removed].tobytes(), len(text), n_removed, n_spans))
@@ -256,5 +257,5 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in counts)],
                                              names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    marked = texts.join(repeated_starts(texts, size), "doc_id", "left").select("doc_id", "text", "starts", "counts", "spans")
+    marked = texts.join(repeated_starts(texts, size), "doc_id", "left").select("doc_id", "text", "single", "packed")
     return marked.mapInArrow(cut, schema)
