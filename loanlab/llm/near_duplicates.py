@@ -4,9 +4,10 @@ Two documents are linked if their sets of five-word shingles have a Jaccard simi
 least 0.75. Documents with equal sets form one class from the start, so thousands of exact
 copies cost no more than one. Each class gets a signature of universal hash minima; classes
 that agree on a whole band of it share a bucket. Inside a bucket, classes are first compared
-with the bucket's smallest document only; after the links found have been followed, what is
-still apart in a bucket is compared in full. Pairs whose signatures agree enough are confirmed
-on their full shingle sets.
+with the bucket's smallest document only. What is still apart after the links found have been
+followed is compared where two documents share one of their rarest shingles, as any similar
+enough pair does; a passage common to thousands of documents brings no pairs then. Pairs whose
+signatures agree enough are confirmed on their full shingle sets.
 
 A document without words has an empty set and is linked with nothing.
 """
@@ -111,6 +112,34 @@ def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, least_pct:
             .mapInArrow(confirm, near.schema))
 
 
+def _rare_pairs(docs: DataFrame, least_pct: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``docs`` (``doc_id``, ``component``, ``text``) in different components that
+    share a shingle among each one's rarest.
+
+    Of n shingles, a similar enough document has at least ``least_pct`` percent, so it has one of the
+    n - least_pct * n / 100 + 1 that come first in an order common to all. From the first shared one on,
+    both must have enough shingles left to be similar.
+    """
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["component"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py()).view(np.int64) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["component"], pa.array(sets, pa.list_(pa.int64()))], names=schema.names)
+
+    rows = (docs.mapInArrow(split, schema).select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+            .checkpoint())
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    # Shingles of one document alone come first and pair nothing.
+    rare = (rows.join(common, "shingle")
+            .withColumn("place", F.expr("row_number() over (partition by doc_id order by n_docs, shingle)"))
+            .withColumn("place", F.expr("place + n - count(*) over (partition by doc_id)"))
+            .where(f"place <= n - ceil({least_pct} * n / 100) + 1").select("doc_id", "component", "shingle", "place", "n"))
+    return (rare.alias("x").join(rare.alias("y"), "shingle").where("x.doc_id < y.doc_id and x.component != y.component")
+            .where(f"(1 + least(x.n - x.place, y.n - y.place)) * {100 + least_pct} >= {least_pct} * (x.n + y.n)")
+            .selectExpr("x.doc_id as a", "y.doc_id as b").distinct())
+
+
 def near_duplicates(docs: DataFrame, least_pct: int = 75) -> DataFrame:
     """Group the documents of ``docs`` (unique ``doc_id``, ``text``) by similarity.
 
@@ -129,15 +158,12 @@ def near_duplicates(docs: DataFrame, least_pct: int = 75) -> DataFrame:
     links = _similar(stars, distinct, docs, least_pct).checkpoint()
     found = connected_components(links)
 
-    # What is still apart in a bucket: all pairs across components but those compared already.
     placed = (members.where("n > 2").join(found, members.doc_id == found.node, "left")
-              .select("band", "bucket", "first", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+              .select("band", "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     apart = placed.groupBy("band", "bucket").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_rows = placed.join(apart.select("band", "bucket"), ["band", "bucket"])
-    rest = (open_rows.alias("x").join(open_rows.alias("y"), ["band", "bucket"])
-            .where("x.doc_id < y.doc_id and x.component != y.component and x.doc_id != x.first")
-            .selectExpr("x.doc_id as a", "y.doc_id as b").distinct())
+    still = placed.join(apart.select("band", "bucket"), ["band", "bucket"]).select("doc_id", "component").distinct()
+    rest = _rare_pairs(still.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id"), least_pct)
     more = _similar(rest, distinct, docs, least_pct)
     found = connected_components(links.union(more))
 
