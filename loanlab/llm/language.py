@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,46 +27,53 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], words: dict[str, list[float]], grams: dict[str, list[float]]):
         self.languages = languages
-        self.known = {
-            kind: dict(zip(table, self._logs(table), strict=True)) for kind, table in (("words", words), ("grams", grams))}
-        self.scores: dict[str, np.ndarray] = {}
-
-    @staticmethod
-    def _logs(table: dict[str, list[float]]) -> np.ndarray:
-        counts = np.array(list(table.values()), float).reshape(len(table), -1) + 0.1
+        self.grams = {gram: k for k, gram in enumerate(grams, 1)}
+        self.gram_logs = np.concatenate([np.zeros((1, len(languages))), self._logs(grams)])
+        self.fixed = len(words)
+        self.known = {word: k for k, word in enumerate(words)}
+        self.logs = self._logs(words)
+
+    def _logs(self, table: dict[str, list[float]]) -> np.ndarray:
+        counts = np.array(list(table.values()), float).reshape(len(table), len(self.languages)) + 0.1
         return np.log(counts / counts.sum(axis=0))
 
-    def word(self, word: str) -> np.ndarray:
-        found = self.known["words"].get(word)
-        if found is not None:
-            return found
-        padded, grams = f" {word} ", self.known["grams"]
-        total, n, at = np.zeros(len(self.languages)), 0, 0
-        while at < len(padded):
-            for size in range(min(LONGEST, len(padded) - at), 0, -1):
-                if (gram := grams.get(padded[at:at + size])) is not None:
-                    total, n = total + gram, n + 1
-                    break
-            at += 1
-        return total / max(n, 1)
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        words = LETTERS.findall((text or "").lower())
-        if not self.languages or not any(c.isalpha() for word in words for c in word):
-            return "und", 0.0
-        if len(self.scores) > 300_000:
-            self.scores.clear()
-        scores, rows = self.scores, []
+    def _back_off(self, words: list[str]) -> np.ndarray:
+        """Mean log frequencies of the longest known n-gram at each place of unknown words."""
+        found, longest, grams = [], {}, self.grams
         for word in words:
-            row = scores.get(word)
-            if row is None:
-                row = scores[word] = self.word(word)
-            rows.append(row)
-        total = np.add.reduce(rows)
-        odds = np.exp(total - total.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+            padded = f" {word} "
+            for at in range(len(padded)):
+                piece = padded[at:at + LONGEST]
+                gram = longest.get(piece)
+                if gram is None:
+                    gram = longest[piece] = next((grams[piece[:n]] for n in range(len(piece), 0, -1) if piece[:n] in grams), 0)
+                found.append(gram)
+        grams = np.array(found)
+        starts = np.cumsum([0, *(len(word) + 2 for word in words[:-1])])
+        return np.add.reduceat(self.gram_logs[grams], starts) / np.maximum(np.add.reduceat(grams > 0, starts, dtype=int), 1)[:, None]
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability; ``und`` and 0 without letters."""
+        if not self.languages:
+            return [("und", 0.0)] * len(texts)
+        if len(self.known) > self.fixed + 400_000:  # forget the unknown words met so far
+            self.known = dict(islice(self.known.items(), self.fixed))
+            self.logs = self.logs[:self.fixed]
+        words = [LETTERS.findall((text or "").lower()) for text in texts]
+        new = list({word for own in words for word in own if word not in self.known})
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.logs = np.concatenate([self.logs, self._back_off(new)])
+        found = []
+        for own in words:
+            if not any(c.isalpha() for word in own for c in word):
+                found.append(("und", 0.0))
+                continue
+            total = self.logs[list(map(self.known.__getitem__, own))].sum(axis=0)
+            odds = np.exp(total - total.max())
+            best = int(odds.argmax())
+            found.append((self.languages[best], float(odds[best] / odds.sum())))
+        return found
 
 
 def fit_languages(labelled: DataFrame, docs_per_language: int = 4000, most_words: int = 50_000,
@@ -113,8 +121,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch["text"]]
+        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, len(whole), 2000)):
+            found = shared.value.predict(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 names=schema.names)
