@@ -23,19 +23,25 @@ RADIUS, SHINGLE = 7, 5
 _NEIGHBOURS = np.array([0, *(1 << k for k in range(16))], np.uint16)
 
 
-def fingerprints(words: np.ndarray, size: int, sums: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit SimHash per window of ``size`` words: each bit is the majority of its words' bits."""
-    sums = bit_sums(words) if sums is None else sums
-    return np.packbits(sums[size:] - sums[:-size] > size // 2, axis=1).view(np.uint64).ravel()
+def bit_sums(words: np.ndarray, longest: int) -> np.ndarray:
+    """Running sums of every bit, several counters to a 64-bit integer.
 
-
-def bit_sums(words: np.ndarray) -> np.ndarray:
-    """Running sums of every bit; they wrap around, which differences don't mind."""
-    sums = np.zeros((len(words) + 1, 64), np.uint16)
-    np.cumsum(np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.uint16, out=sums[1:])
+    A counter can overflow into the next, but differences over up to ``longest`` words come out right.
+    """
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.uint8 if longest < 256 else np.uint32, copy=False)
+    lanes = bits.view(np.uint64)
+    sums = np.zeros((len(words) + 1, lanes.shape[1]), np.uint64)
+    np.cumsum(lanes, axis=0, out=sums[1:])
     return sums
 
 
+def fingerprints(words: np.ndarray, size: int, sums: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit SimHash per window of ``size`` words: each bit is the majority of its words' bits."""
+    sums = bit_sums(words, size) if sums is None else sums
+    counts = (sums[size:] - sums[:-size]).view(np.uint8 if sums.shape[1] == 8 else np.uint32)
+    return np.packbits(counts.ravel() > size // 2).view(np.uint64)
+
+
 class ItemIndex:
     """Benchmark items (id, text) by window size. Items with fewer than five words are left out."""
 
@@ -73,7 +79,7 @@ class ItemIndex:
 
     def search(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Matches in documents joined end to end: document number, item, start word, similarity."""
-        sums, starts = bit_sums(words), np.concatenate([[0], ends[:-1]])
+        sums, starts = bit_sums(words, self.groups[-1][0] if self.groups else 1), np.concatenate([[0], ends[:-1]])
         for size, items, shifts, marks, tables in self.groups:
             if len(words) < size:
                 break
