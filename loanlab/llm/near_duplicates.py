@@ -163,8 +163,9 @@ def near_duplicates(docs: DataFrame, least_pct: int = 75) -> DataFrame:
     apart = placed.groupBy("band", "bucket").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     still = placed.join(apart.select("band", "bucket"), ["band", "bucket"]).select("doc_id", "component").distinct()
-    rest = _rare_pairs(still.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id"), least_pct)
-    more = _similar(rest, distinct, docs, least_pct)
+    left = (still.join(distinct.select("doc_id", "signature", "n_shingles"), "doc_id")
+            .join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id").checkpoint())
+    more = _similar(_rare_pairs(left.select("doc_id", "component", "text"), least_pct), left, left, least_pct)
     found = connected_components(links.union(more))
 
     known = classes.join(found, classes.doc_id == found.node, "left").select(
