@@ -187,14 +187,14 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_loan_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and deciles of loan amounts from one ``percentile_approx`` pass with rank
-    error at most 1/10,000 of the kept count; null and NaN amounts are skipped."""
+    error at most 1/10,000 of the kept count; null and NaN amounts are skipped. Without
+    any other amount, the values are null."""
     amount = F.col("total_loan")
     kept = loan_records(spark, data_dir).filter(amount.isNotNull() & ~F.isnan(amount))
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBABILITIES])
     values = kept.agg(F.percentile_approx(amount, probs, 10000).alias("v"))
-    return values.select(
-        F.explode(F.arrays_zip(probs.alias("p"), F.col("v").alias("value"))).alias("z")
-    ).select(F.col("z.p").alias("p"), F.col("z.value").cast("double").alias("value"))
+    return values.select(F.posexplode(probs).alias("i", "p"), "v").select(
+        "p", F.get("v", F.col("i")).cast("double").alias("value"))
 
 
 # --- the same results stated in SQL (DuckDB) ----------------------------------------------------------------

@@ -142,7 +142,7 @@ def approx_smote_export(spark: SparkSession, data_dir: str, k: int = 5, seed: in
 def undersample_export(spark: SparkSession, data_dir: str, seed: int = SEED,
                        out_dir: str | None = None) -> DataFrame:
     """Keep every row of the smaller default class and exactly as many rows of the larger,
-    chosen by hash order; write all loan columns as CSV with a header. Returns
+    chosen at random; write all loan columns as CSV with a header. Returns
     ``loan_id, is_default`` of the written rows."""
     loans = loan_records(spark, data_dir)
     balanced = exact_undersample(loans, LABEL, "loan_id", seed)
@@ -156,7 +156,7 @@ def undersample_export(spark: SparkSession, data_dir: str, seed: int = SEED,
 def approx_undersample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Keep every smaller-class row and each larger-class row with probability m / M."""
     loans = loan_records(spark, data_dir).select("loan_id", LABEL)
-    return sample_by_fraction(loans, LABEL, "loan_id", seed)
+    return sample_by_fraction(loans, LABEL, seed)
 
 
 # --- the same results stated in SQL (DuckDB, tables as views) for the exact jobs ---------------------------------

@@ -28,7 +28,7 @@ from loanlab.sources.tables import loan_csv_lines, loan_records
 
 log = logging.getLogger(__name__)
 
-LOADED_COLUMNS = ["file_name", "line_no"] + [name for name, _ in EXPORT_COLUMNS]
+LOADED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in [("file_name", "string"), ("line_no", "int"), *EXPORT_COLUMNS])
 
 
 def write_by_file(df: DataFrame, path: str) -> None:
@@ -38,10 +38,6 @@ def write_by_file(df: DataFrame, path: str) -> None:
        .partitionBy("file_name").parquet(path))
 
 
-def read_by_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 def load_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse ``file_name, line_no, line`` rows; append valid records to ``table_path`` and
     malformed lines to ``quarantine_path``, both idempotently per export file."""
@@ -70,7 +66,7 @@ def loan_csv_load(spark: SparkSession, data_dir: str, table_path: str | None = N
     table = table_path or fresh_output(spark, "loan_csv_load")
     quarantine = quarantine_path or fresh_output(spark, "loan_csv_quarantine")
     load_lines(loan_csv_lines(spark, data_dir), table, quarantine)
-    return read_by_file(spark, table, LOADED_COLUMNS)
+    return spark.read.schema(LOADED_SCHEMA).parquet(table)
 
 
 def full_table_forest(spark: SparkSession, data_dir: str, seed: int = SEED):

@@ -17,14 +17,15 @@ from loanlab.schema import EXPORT_COLUMNS, EXPORT_HEADER
 # One CSV field: a quoted run with doubled inner quotes, or an unquoted run without commas
 # or quotes. Every field is matched together with the comma before it (a comma is prepended
 # to the line), so no match is empty and empty fields are kept.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# The possessive runs keep long quoted fields from growing the stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 _N = len(EXPORT_COLUMNS)
-_LINE_SHAPE = rf"^(?:,{_FIELD}){{{_N}}}$"
+_LINE_SHAPE = rf"^(?:,{_FIELD}){{{_N}}}\z"
 
 # Strict text forms of the typed columns; casts alone would accept surrounding spaces.
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _typed(text: Column, sql_type: str) -> tuple[Column, Column]:
@@ -50,7 +51,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``kind`` is ``header`` for line 1, ``empty`` for an empty line, ``valid`` for a record that
     parses, and ``quarantined`` for every other line.
     """
-    clean = F.regexp_replace(F.col("line"), "\r$", "")
+    clean = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = lines.withColumn("clean", clean).withColumn(
         "_fields",
         F.when(

@@ -40,8 +40,10 @@ def count_tsv_sink(counts: DataFrame, key: str, path: str, order_by: str = "posi
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header; values keep their spaces and quotes are doubled."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Write CSV with a header; values keep their spaces, quotes are doubled and timestamps
+    keep their microseconds."""
+    times = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    df.write.mode(mode).options(**CSV_OPTIONS, timestampFormat=times + "XXX", timestampNTZFormat=times).csv(path)
 
 
 def histogram_text_sink(hist: DataFrame, path: str, mode: str = "errorifexists") -> None:

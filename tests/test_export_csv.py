@@ -7,6 +7,7 @@ import datetime
 import os
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,7 +50,9 @@ def brute_kind(line_no, line):
     # A bare quote inside an unquoted field, or text after a closing quote, is malformed.
     if not re.fullmatch(r'(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*', clean):
         return "quarantined", None
-    fields = next(csv.reader([clean], quotechar='"', doublequote=True, strict=True))
+    # The csv module would take a carriage return for the line's end.
+    shown = clean.replace("\r", "\0")
+    fields = [f.replace("\0", "\r") for f in next(csv.reader([shown], quotechar='"', doublequote=True, strict=True))]
     raw = re.findall(r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)', clean)
     if len(fields) != len(EXPORT_COLUMNS) or len(raw) != len(EXPORT_COLUMNS):
         return "quarantined", None
@@ -69,6 +72,9 @@ ODD_LINES = [
     EXPORT_HEADER,
     GOOD,
     GOOD + "\r",
+    GOOD + "\r\r",
+    GOOD.replace(",3000.5,3,", ",3000.5,3\r,"),
+    GOOD.replace(",retail,", ',"' + 'long ""text"", ' * 20_000 + '",'),
     "",
     "\r",
     GOOD.replace(",retail,", ',"retail, banking",'),
@@ -110,6 +116,13 @@ def test_table_lines(spark, folder):
     _compare(spark, rows)
 
 
+def test_load_without_a_valid_line(spark, tmp_path):
+    pq.write_table(pa.table({"file_name": ["a.csv"], "line_no": [1], "line": [EXPORT_HEADER]}), tmp_path / "loan_csv_lines.parquet")
+    loaded = ingest.loan_csv_load(spark, str(tmp_path))
+    assert loaded.count() == 0
+    assert loaded.columns == ["file_name", "line_no", *(name for name, _ in EXPORT_COLUMNS)]
+
+
 def test_summary_law_and_idempotent_load(spark):
     folder = os.path.join(data_root(), "sf0.001")
     summary = ingest.csv_load_summary(spark, folder).collect()

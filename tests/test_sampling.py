@@ -6,12 +6,14 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loanlab.operators.neighbours import approx_neighbours, exact_neighbours
 from loanlab.operators.sampling import approx_undersample, exact_undersample
 from loanlab.operators.smote import smote
 from loanlab.plans import features
+from loanlab.sources.files import csv_scan
 from tests.conftest import data_root
 
 
@@ -86,7 +88,7 @@ def test_approx_undersample_within_bound(spark):
     counts = {r[0]: r[1] for r in df.groupBy("is_default").count().collect()}
     m = min(counts.values())
     minority = min(counts, key=counts.get)
-    out = approx_undersample(df.select("loan_id", "is_default"), "is_default", "loan_id", 42)
+    out = approx_undersample(df.select("loan_id", "is_default"), "is_default", 42)
     kept = {r[0]: r[1] for r in out.groupBy("is_default").count().collect()}
     assert kept[minority] == m
     assert abs(kept[1 - minority] - m) <= 4 * math.sqrt(m) + 1
@@ -133,6 +135,24 @@ def test_smote_needs_two_minority_rows(spark):
     raise AssertionError("SMOTE ran with one minority row")
 
 
+def test_smote_needs_two_classes(spark):
+    with pytest.raises(ValueError):
+        smote(spark.createDataFrame([(1, [0.0], 1), (2, [1.0], 1)], "id long, v array<double>, y int"), "id", "v", "y")
+
+
+def test_a_single_point_has_no_neighbours(spark):
+    assert exact_neighbours(spark.createDataFrame([(1, [0.0])], "id long, v array<double>"), "id", "v").count() == 0
+
+
+def test_undersampled_export_keeps_rows_unchanged(spark, tmp_path):
+    folder, out = os.path.join(data_root(), "odd"), str(tmp_path / "export")
+    features.undersample_export(spark, folder, out_dir=out)
+    loans = spark.read.parquet(os.path.join(folder, "loan_records.parquet"))
+    written = csv_scan(spark, out, loans.schema)
+    assert written.count() > 0
+    assert written.select("loan_id", "received_at").exceptAll(loans.select("loan_id", "received_at")).count() == 0
+
+
 def test_smote_export_balances(spark):
     folder = os.path.join(data_root(), "sf0.001")
     out = features.smote_export(spark, folder)
@@ -151,6 +171,7 @@ def test_exact_undersample_with_a_heavily_repeated_key(spark, monkeypatch):
     out = exact_undersample(df, "is_default", "loan_id", 3)
     counts = {r[0]: r[1] for r in out.groupBy("is_default").count().collect()}
     assert counts[0] == counts[1] == 2000
-    assert out.filter("loan_id = 7").count() <= 5000
+    # 5,000 of the class's 9,000 rows: about 1,111 of the 2,000 kept ones, 16 to a deviation.
+    assert 980 <= out.filter("loan_id = 7").count() <= 1240
     again = exact_undersample(df.repartition(7), "is_default", "loan_id", 3)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))

@@ -45,6 +45,15 @@ def test_report_and_predictions(spark):
     assert bad == 0
 
 
+def test_saved_forest_keeps_its_category_codes(spark, tmp_path):
+    saved = str(tmp_path / "model")
+    training.forest_train(spark, folder(), model_dir=saved)
+    codes = spark.read.parquet(f"{saved}/dictionary")
+    assert codes.count() == training.holdout(spark, folder()).dictionary.count()
+    scored, again = (training.forest_predict(spark, folder(), model_dir=d) for d in (saved, None))
+    assert scored.exceptAll(again).count() == 0 and scored.count() > 0
+
+
 def test_top_features_share_the_test_rows(spark):
     rows = {r["feature_set"]: r for r in training.top_features_retrain(spark, folder()).collect()}
     assert rows["all"]["n_test"] == rows["top5"]["n_test"]
