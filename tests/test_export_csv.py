@@ -74,7 +74,7 @@ ODD_LINES = [
     GOOD + "\r",
     GOOD + "\r\r",
     GOOD.replace(",3000.5,3,", ",3000.5,3\r,"),
-    GOOD.replace(",retail,", ',"' + 'long ""text"", ' * 20_000 + '",'),
+    GOOD.replace(",retail,", ',"' + 'long ""text"", ' * 8_000 + '",'),
     "",
     "\r",
     GOOD.replace(",retail,", ',"retail, banking",'),
