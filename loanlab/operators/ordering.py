@@ -58,7 +58,7 @@ def positions(df: DataFrame, order: Sequence[Column], position_col: str = "posit
     # One row per range: bounded by ``n``, so broadcasting it is safe.
     return (
         local.join(F.broadcast(offsets), "_range")
-        .withColumn(position_col, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(position_col, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_range", "_local", "_offset")
     )
 

@@ -38,14 +38,14 @@ def frequency_ranking(df: DataFrame, col: str, count_col: str = "n",
     counts = value_counts(df, col, count_col)
     return positions(
         counts, [F.col(count_col).desc(), F.col(col).asc_nulls_last()], position_col
-    ).select(position_col, col, count_col)
+    ).select(F.col(position_col).cast("int"), col, count_col)
 
 
 def sorted_distinct(df: DataFrame, col: str, position_col: str = "position") -> DataFrame:
     """Distinct values of ``col`` in ascending code-point order, null last, numbered 1..k."""
     distinct = df.select(col).distinct()
     return positions(distinct, [F.col(col).asc_nulls_last()], position_col).select(
-        position_col, col
+        F.col(position_col).cast("int"), col
     )
 
 

@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +46,12 @@ def with_features(coded_loans: DataFrame) -> DataFrame:
     return coded_loans.withColumn("features", feature_array(FEATURE_COLUMNS))
 
 
+def category_sizes(dictionary: DataFrame) -> dict[int, int]:
+    """Number of codes of each category feature, by its position in ``features``."""
+    return {FEATURE_COLUMNS.index(f"{r['column_name']}_index"): r["count"]
+            for r in dictionary.groupBy("column_name").count().collect()}
+
+
 def complete_vectors(loans: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """``loan_id, features, is_default`` for complete rows (repeats kept). Codes come from
     ``dictionary``, or from all rows of ``loans`` when none is given."""
@@ -97,11 +101,9 @@ def minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return near.select(F.col("id").alias("loan_id"), "rank", "neighbour_id", "distance")
 
 
-def approx_minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5,
-                               seed: int = SEED) -> DataFrame:
-    """The same neighbour step searched only within random-projection LSH buckets."""
-    near = approx_neighbours(_minority_points(spark, data_dir), "loan_id", "features", k,
-                             seed=seed)
+def approx_minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The same neighbour step searched only within slabs along a few principal axes."""
+    near = approx_neighbours(_minority_points(spark, data_dir), "loan_id", "features", k)
     return near.select(F.col("id").alias("loan_id"), "rank", "neighbour_id", "distance")
 
 
@@ -130,9 +132,9 @@ def smote_export(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEE
 
 def approx_smote_export(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED,
                         out_dir: str | None = None) -> DataFrame:
-    """SMOTE with neighbours from LSH buckets, for minority classes too large for the exact
-    search. Rows alone in their bucket are not used as bases."""
-    balanced = _smote_rows(spark, data_dir, k, seed, partial(approx_neighbours, seed=seed))
+    """SMOTE with neighbours from the approximate search, for minority classes too large for the
+    exact one."""
+    balanced = _smote_rows(spark, data_dir, k, seed, approx_neighbours)
     out = out_dir or fresh_output(spark, "approx_smote_export")
     written = balanced.persist()
     sinks.csv_sink(_feature_columns(written), out)

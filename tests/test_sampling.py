@@ -48,7 +48,7 @@ def test_exact_neighbours_match_brute_force_across_slabs(spark):
 
 
 def test_exact_neighbours_with_a_crowded_slab(spark):
-    # A third of the points share one vector, so their slab is cut into blocks.
+    # A third of the points share one vector.
     pts, rows = _points(spark, 240, 3, 5, dup_every=3)
     got = exact_neighbours(pts, "id", "v", 5, slab_rows=30).collect()
     found = {}
@@ -66,7 +66,7 @@ def test_exact_neighbours_with_few_points(spark):
 def test_approx_neighbours_are_true_distances(spark):
     pts, rows = _points(spark, 200, 3, 3)
     vec = {r[0]: np.array(r[1]) for r in rows}
-    for r in approx_neighbours(pts, "id", "v", 5, bucket_rows=50, seed=1).collect():
+    for r in approx_neighbours(pts, "id", "v", 5, slab_rows=50).collect():
         assert r["neighbour_id"] != r["id"]
         assert math.isclose(r["distance"], float(np.linalg.norm(vec[r["id"]] - vec[r["neighbour_id"]])),
                             rel_tol=1e-9, abs_tol=1e-12)
