@@ -11,13 +11,11 @@ adds a row twice, and other files already loaded stay untouched.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.operators.filters import drop_incomplete
-from loanlab.plans.features import MODEL_INPUTS, SEED, coded, with_features
+from loanlab.plans.features import MODEL_INPUTS, SEED, category_sizes, coded, with_features
 from loanlab.operators.encoding import category_dictionary as fit_dictionary
 from loanlab.operators import models
 from loanlab.plans.training import FOREST, _fit_forest, _fit_once, _key
@@ -26,8 +24,6 @@ from loanlab.session import fresh_output
 from loanlab.sources.export_csv import classify_lines, load_summary, quarantined_lines, valid_records
 from loanlab.sources.tables import loan_csv_lines, loan_records
 
-log = logging.getLogger(__name__)
-
 LOADED_COLUMNS = ["file_name", "line_no"] + [name for name, _ in EXPORT_COLUMNS]
 LOADED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in [("file_name", "string"), ("line_no", "int"), *EXPORT_COLUMNS])
 
@@ -78,7 +74,7 @@ def full_table_forest(spark: SparkSession, data_dir: str, seed: int = SEED):
 
     def fit():
         rows = with_features(coded(complete, dictionary)).select("loan_id", "features", LABEL)
-        return _fit_forest(rows, seed)
+        return _fit_forest(rows, seed, category_sizes(dictionary))
     return _fit_once(_key(spark, data_dir, seed, "forest", "all-rows", FOREST["num_trees"]), fit), dictionary
 
 
@@ -92,15 +88,25 @@ def score_applications(records: DataFrame, model, dictionary: DataFrame) -> Data
     return scored.select("file_name", "line_no", "loan_id", "score", "prediction")
 
 
-def score_new_applications(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Score the valid, complete export records with the forest fitted on the loan table."""
+def scoring_counts(records: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per export file: ``n_valid`` records, those skipped for ``missing_values`` and for ``unseen_labels``
+    of a category, and ``n_scored``."""
+    complete = drop_incomplete(records, [c for c in MODEL_INPUTS if c != LABEL])
+    steps = {"valid": records, "complete": complete, "scored": scored}
+    rows = [df.select("file_name", *[F.lit(int(name == step)).alias(name) for name in steps]) for step, df in steps.items()]
+    return rows[0].union(rows[1]).union(rows[2]).groupBy("file_name").agg(
+        F.sum("valid").alias("n_valid"), (F.sum("valid") - F.sum("complete")).alias("missing_values"),
+        (F.sum("complete") - F.sum("scored")).alias("unseen_labels"), F.sum("scored").alias("n_scored"))
+
+
+def score_new_applications(spark: SparkSession, data_dir: str, seed: int = SEED,
+                           counts_path: str | None = None) -> DataFrame:
+    """Score the valid, complete export records with the forest fitted on the loan table.
+
+    The new folder ``counts_path`` gets the numbers of scored and skipped records of every export file.
+    """
     model, dictionary = full_table_forest(spark, data_dir, seed)
     records = valid_records(classify_lines(loan_csv_lines(spark, data_dir)))
     scored = score_applications(records, model, dictionary)
-    if log.isEnabledFor(logging.INFO):
-        inputs = [c for c in MODEL_INPUTS if c != LABEL]
-        total = records.count()
-        complete = drop_incomplete(records, inputs).count()
-        log.info("%d records: %d skipped for missing values, %d for unseen labels", total,
-                 total - complete, complete - scored.count())
+    scoring_counts(records, scored).write.parquet(counts_path or fresh_output(spark, "scoring_counts"))
     return scored

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlab.functions.columns import total_money
 from loanlab.operators.filters import tenure_filter
 from loanlab.operators.ordering import attach_scalars
-from loanlab.plans.ingest import LOADED_COLUMNS, score_applications, write_by_file
+from loanlab.plans.ingest import LOADED_COLUMNS, score_applications, scoring_counts, write_by_file
 from loanlab.session import checkpoint_dir, fresh_output
 from loanlab.sources.export_csv import classify_lines, quarantined_lines, valid_records
 from loanlab.sources.files import export_name, split_file_lines
@@ -44,12 +44,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files of table ``name`` as a stream, with the table's own schema."""
     path = table_path(data_dir, name)
+    folder, file = path.rsplit("/", 1)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A glob, so a table stored as one file streams as well as a folder of part files does.
-    return reader.parquet(path + "*")
+    # A glob of this one name, so a table stored as one file streams as well as a folder of part files does.
+    return reader.parquet(f"{folder}/{{{file}}}")
 
 
 def export_file_stream(spark: SparkSession, folder: str,
@@ -279,7 +280,7 @@ def start_csv_ingest(spark: SparkSession, folder: str, table: str, quarantine: s
 
 
 def run_csv_ingest(spark: SparkSession, folder: str, table: str, quarantine: str,
-                   checkpoint: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                   checkpoint: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Ingest every export file now in ``folder`` not yet processed; return the loan table."""
     _run(start_csv_ingest(spark, folder, table, quarantine, checkpoint,
                           max_files_per_trigger=max_files_per_trigger))
@@ -289,15 +290,22 @@ def run_csv_ingest(spark: SparkSession, folder: str, table: str, quarantine: str
 def start_score_applications(spark: SparkSession, folder: str, model, dictionary: DataFrame,
                              scored_path: str, quarantine: str, checkpoint: str,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score arriving export files with a fixed, already trained forest and its dictionary."""
+                             max_files_per_trigger: int | None = None,
+                             counts_path: str | None = None) -> StreamingQuery:
+    """Score arriving export files with a fixed, already trained forest and its dictionary.
+
+    ``counts_path`` gets the numbers of scored and skipped records of every export file.
+    """
+    counts = counts_path or fresh_output(spark, "stream_scoring_counts")
     fixed = dictionary.persist()
 
     def write(batch: DataFrame) -> None:
         classified = classify_lines(batch).persist()
         try:
-            scored = score_applications(valid_records(classified), model, fixed)
+            records = valid_records(classified)
+            scored = score_applications(records, model, fixed)
             write_by_file(scored, scored_path)
+            write_by_file(scoring_counts(records, scored), counts)
             write_by_file(quarantined_lines(classified), quarantine)
         finally:
             classified.unpersist()

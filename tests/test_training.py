@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from loanlab.plans import training
+from loanlab.operators import models
+from loanlab.plans import ingest, training
 from loanlab.schema import FEATURE_COLUMNS
 from tests.conftest import data_root
 
@@ -33,8 +34,18 @@ def test_forest_train_and_importance(spark):
     assert {r["feature"]: r["importance"] for r in rows}["policy_code"] == 0
 
 
-def test_report_and_predictions(spark):
-    report = training.default_model_report(spark, folder()).first()
+def test_forest_splits_category_codes_as_sets(spark):
+    # Made-up codes: only every other one of 150 marks a default, which no few thresholds can tell.
+    rows = spark.range(6000).selectExpr("array(double(id % 150), double(id % 7)) AS features", "int(id % 2) AS is_default")
+    model = models.fit_forest(rows, num_trees=5, max_depth=2, categories={0: 150})
+    scored = models.forest_scores(model, rows, ["is_default"])
+    assert scored.filter("prediction != is_default").count() == 0
+
+
+def test_report_and_predictions(spark, tmp_path):
+    report = training.default_model_report(spark, folder(), importance_path=str(tmp_path / "importances")).first()
+    importances = spark.read.parquet(str(tmp_path / "importances"))
+    assert importances.count() == 37 and abs(importances.agg(F.sum("importance")).first()[0] - 1) < 1e-9
     share = report["n_test"] / (report["n_train"] + report["n_test"])
     assert 0.17 <= share <= 0.23
     assert report["auc"] >= 0.6
@@ -71,3 +82,11 @@ def test_resampled_forest_balances_training_only(spark):
     for r in rows:
         assert r["n_train_pos"] == r["n_train_neg"]
         assert r["n_test"] == plain["n_test"]
+
+
+def test_skipped_applications_are_counted(spark, tmp_path):
+    scored = ingest.score_new_applications(spark, folder(), counts_path=str(tmp_path / "counts"))
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    total = counts.agg(*[F.sum(c).alias(c) for c in counts.columns if c != "file_name"]).first()
+    assert total["n_scored"] == scored.count() > 0
+    assert total["n_valid"] == total["n_scored"] + total["missing_values"] + total["unseen_labels"]
