@@ -63,7 +63,7 @@ def loan_csv_load(spark: SparkSession, data_dir: str, table_path: str | None = N
     table = table_path or fresh_output(spark, "loan_csv_load")
     quarantine = quarantine_path or fresh_output(spark, "loan_csv_quarantine")
     load_lines(loan_csv_lines(spark, data_dir), table, quarantine)
-    return spark.read.schema(LOADED_SCHEMA).parquet(table)
+    return spark.read.schema(LOADED_SCHEMA).parquet(table).select(*LOADED_COLUMNS)
 
 
 def full_table_forest(spark: SparkSession, data_dir: str, seed: int = SEED):
