@@ -15,6 +15,7 @@ from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
 from loanlab.llm.repeated_bytes import remove_repeated_bytes
 from loanlab.llm.repeated_windows import remove_repeated
+from loanlab.llm.token_counts import length_histogram, limit_totals
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block"))
@@ -46,14 +47,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, host_reputation(made.join(labels, "doc_id")), URL_RULES)
 
 
+def _tokenizer(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, by default in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents by encoded length, with the corpus's tokens at every context limit and percentiles of length."""
+    return limit_totals(length_histogram(_table(spark, data_dir, "documents"), _tokenizer()))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token pieces of ``docs`` with a checksum of their ids and their places in sequences of 2,048 tokens.
 
     ``tokenizer_dir`` holds the tokenizer file; by default it is the folder in TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        tokenizer = f.read()
-    return pack_pieces(tokenized_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(tokenized_pieces(docs, _tokenizer(tokenizer_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from loanlab.llm.chat_format import conversation_digests, format_conversations
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
 from loanlab.llm.templates import TemplateError, compile_template
+from loanlab.llm.token_counts import length_histogram, limit_totals
 from tests.llm.made_texts import made_documents
 
 
@@ -70,3 +72,26 @@ def test_packing(spark):
         assert end <= 256
     assert len(sequences) <= 1.05 * sum(r["length"] for r in pieces) / 256 + 1
     assert pack_pieces(tokenized_pieces(docs.limit(0), source)).count() == 0
+
+
+def test_token_totals_at_every_limit(spark):
+    for lengths in ([0, 0, 1, 4, 4, 9], [5] * 300 + [2], []):
+        histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "n_tokens long, n_docs long")
+        found = sorted(map(tuple, limit_totals(histogram).collect()))
+        ranked = {}
+        for p in range(1, 101 if lengths else 1):
+            ranked.setdefault(sorted(lengths)[-(-p * len(lengths) // 100) - 1], []).append(p)
+        assert found == [
+            (limit, lengths.count(limit), sum(n > limit for n in lengths), sum(n for n in lengths if n > limit),
+             sum(min(n, limit) for n in lengths), ranked.get(limit, [])) for limit in range(max(lengths, default=-1) + 1)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_encoded_lengths(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        source = f.read()
+    rows, docs = made_documents(spark)
+    tokenizer = Tokenizer.from_str(source)
+    expected = Counter(len(tokenizer.encode(text or "", add_special_tokens=False).ids) for _, text, *_ in rows)
+    assert max(expected) > 2048  # longer than a packed piece
+    assert dict(map(tuple, length_histogram(docs, source).collect())) == expected
