@@ -1,8 +1,9 @@
 """Find benchmark items inside documents.
 
-Every window of a document that is as long as a benchmark item gets a SimHash fingerprint of its
-words. Items of similar length share a window size; each has the fingerprints of its first and
-last window of that size. Lookup tables over four 16-bit blocks find every window within seven
+Every window of a document gets a SimHash fingerprint of its words. Items of similar length share
+a window size, that of the shortest passage still similar enough to one of them, so a document
+that is an item with words missing has a window too. Each item has the fingerprints of its first,
+middle and last window of that size. Lookup tables over four 16-bit blocks find every window within seven
 bits of an item's: of seven differing bits, some block has at most one. Candidates are then
 confirmed by the exact weighted similarity of five-word shingles with the item's whole length.
 """
@@ -57,10 +58,10 @@ class ItemIndex:
         self.weights = 1 / counts
         self.groups, at = [], 0
         while at < len(hashed):
-            size = len(hashed[at][1])
-            to = int(np.searchsorted(self.sizes, 1.45 * size, "right"))
+            to = int(np.searchsorted(self.sizes, 1.45 * len(hashed[at][1]), "right"))
+            size = min(self._shortest_passage(w) for _, w in hashed[at:to])
             own = [(k, at_word, fingerprints(hashed[k][1], size)[at_word])
-                   for k in range(at, to) for at_word in {0, len(hashed[k][1]) - size}]
+                   for k in range(at, to) for at_word in {0, (len(hashed[k][1]) - size) // 2, len(hashed[k][1]) - size}]
             marks = np.array([x[2] for x in own], np.uint64)
             tables = np.zeros((4, 1 << 16), bool)
             for table, block in zip(tables, marks.view(np.uint16).reshape(-1, 4).T, strict=True):
@@ -68,6 +69,13 @@ class ItemIndex:
             self.groups.append((size, np.array([x[0] for x in own]), np.array([x[1] for x in own]), marks, tables))
             at = to
 
+    def _shortest_passage(self, words: np.ndarray) -> int:
+        """Number of words in the shortest passage of an item that is similar enough to the whole."""
+        sums = np.cumsum([0, *self.weights[np.searchsorted(self.known, window_hashes(words, SHINGLE))]])
+        # a little less than needed, so that rounding never makes the passage longer
+        ends = np.searchsorted(sums, sums[:-1] + self.least * sums[-1] - 1e-9)
+        return int((ends - np.arange(len(ends)))[ends < len(sums)].min()) + SHINGLE - 1
+
     def _weight(self, shingles: np.ndarray) -> float:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return float(np.where(self.known[at] == shingles, self.weights[at], 1.0).sum())
@@ -79,21 +87,25 @@ class ItemIndex:
 
     def search(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Matches in documents joined end to end: document number, item, start word, similarity."""
-        sums, starts = bit_sums(words, self.groups[-1][0] if self.groups else 1), np.concatenate([[0], ends[:-1]])
+        sums, starts = bit_sums(words, max((g[0] for g in self.groups), default=1)), np.concatenate([[0], ends[:-1]])
         for size, items, shifts, marks, tables in self.groups:
             if len(words) < size:
-                break
+                continue
             found = fingerprints(words, size, sums)
             blocks = found.view(np.uint16).reshape(-1, 4)
             near = np.flatnonzero(tables[0][blocks[:, 0]] | tables[1][blocks[:, 1]] | tables[2][blocks[:, 2]] | tables[3][blocks[:, 3]])
             for part in np.array_split(near, len(near) * len(marks) // 2_000_000 + 1):
-                window, mark = np.nonzero(np.bitwise_count(found[part][:, None] ^ marks) <= RADIUS)
-                for at, k in zip(part[window], mark, strict=True):
-                    doc = int(np.searchsorted(ends, at, "right"))
-                    start = max(int(at - shifts[k]), int(starts[doc]))
-                    own = words[start:min(start + int(self.sizes[items[k]]), int(ends[doc]))]
-                    if at + size <= ends[doc] and (score := self.similarity(items[k], own)) >= self.least:
-                        yield doc, int(items[k]), start - int(starts[doc]), score
+                window, mark = np.divmod(np.flatnonzero(np.bitwise_count(found[part][:, None] ^ marks) <= RADIUS), len(marks))
+                at = part[window]
+                doc = np.searchsorted(ends, at, "right")
+                inside = at + size <= ends[np.minimum(doc, len(ends) - 1)]
+                at, doc, mark = at[inside], doc[inside], mark[inside]
+                # windows of one item that lead to the same place are compared once
+                places = np.unique([doc, items[mark], np.maximum(at - shifts[mark], starts[doc])], axis=1)
+                for doc, item, start in places.T.tolist():
+                    own = words[start:min(start + int(self.sizes[item]), int(ends[doc]))]
+                    if (score := self.similarity(item, own)) >= self.least:
+                        yield doc, item, start - int(starts[doc]), score
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, block_items: int = 20_000) -> DataFrame:

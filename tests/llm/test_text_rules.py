@@ -89,3 +89,15 @@ def test_benchmark_matches(spark):
         assert {r["doc_id"] for r in found} == {1, 2, 7}
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_shortened_benchmark_items(spark):
+    items = [[f"{name}{i}" for i in range(n)] for name, n in (("a", 15), ("b", 20), ("c", 45), ("d", 59))]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    docs = []
+    for i, words in enumerate(items):
+        spare = (len(words) - 4) // 4  # so many of its five-word shingles may be missing
+        docs += [(i, words[:-1]), (i, words[:-spare]), (i, words[spare:]), (i, words[1:1 - spare]), (None, words[:-2 * spare])]
+    table = spark.createDataFrame([(k, " ".join(words)) for k, (_, words) in enumerate(docs)], "doc_id long, text string")
+    found = {r["doc_id"]: r["item_id"] for r in benchmark_matches(table, benchmark).collect()}
+    assert found == {k: i for k, (i, _) in enumerate(docs) if i is not None}
