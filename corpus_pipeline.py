@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is written as Parquet and
 read again as the next stage's documents. All stages but the last return the columns of ``docs``.
+
+Stages that tell documents apart by ``doc_id`` first reduce repeated rows to one and give documents
+without an id of their own a new one, which they keep from then on.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.llm.benchmark_overlap import benchmark_matches
+from loanlab.llm.document_ids import with_unique_ids
 from loanlab.llm.line_quality import judge_lines
 from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.queries import pack_documents
@@ -31,24 +35,27 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    docs = with_unique_ids(docs)
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that occur in an earlier document; documents left without words go."""
+    docs = with_unique_ids(docs)
     kept = remove_repeated(docs).where("n_words > n_removed").select("doc_id", F.col("kept_text").alias("_kept"))
     return _with_text(docs.join(kept, "doc_id"), docs.columns, "_kept")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    docs = with_unique_ids(docs)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces of all remaining documents with their places in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(with_unique_ids(docs))
 
 
 STAGES = [

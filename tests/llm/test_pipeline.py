@@ -36,3 +36,19 @@ def test_stages(spark, tmp_path):
     assert all(r["n_chars"] == len(r["text"]) for r in kept.values())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted({r["doc_id"] for r in packed.collect()}) == left[-1]
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    texts = [_text(20 * k) for k in range(6)]
+    item = " ".join(texts[5].split()[:30])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, texts[0])] * 3 + [(2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (None, texts[5])]
+    table = spark.createDataFrame([(i, text, None, len(text)) for i, text in rows], "doc_id long, text string, lang string, n_chars int")
+    table.write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    for stage, left in ((corpus_pipeline.drop_near_duplicates, texts), (corpus_pipeline.drop_repeated_passages, texts),
+                        (corpus_pipeline.drop_contaminated, texts[:5])):
+        found = stage(spark, docs, str(tmp_path)).collect()
+        assert sorted(r["text"] for r in found) == sorted(left)
+        assert len({r["doc_id"] for r in found} - {None}) == len(left)
+        assert {r["doc_id"] for r in found if r["text"] == texts[0]} == {1}
