@@ -44,13 +44,20 @@ def fingerprints(words: np.ndarray, size: int, sums: np.ndarray | None = None) -
 
 
 class ItemIndex:
-    """Benchmark items (id, text) by window size. Items with fewer than five words are left out."""
+    """Benchmark items (id, text) by window size.
+
+    An item with fewer than five words has one shingle, all its words, so it matches documents of just these.
+    """
 
     def __init__(self, items: list[tuple[int, bytes]], least: float):
         self.least = least
-        hashed = sorted(((i, w) for i, text in items if len(w := word_hashes(text, lower=True)) >= SHINGLE),
-                        key=lambda x: len(x[1]))
-        self.ids = [i for i, _ in hashed]
+        hashed = sorted(((i, w) for i, text in items if len(w := word_hashes(text, lower=True))), key=lambda x: len(x[1]))
+        self.ids = [i for i, w in hashed if len(w) >= SHINGLE]
+        n_long, self.short = len(self.ids), {}
+        for i, w in hashed[:len(hashed) - n_long]:
+            self.short.setdefault(w.tobytes(), []).append(len(self.ids))
+            self.ids.append(i)
+        hashed = hashed[len(hashed) - n_long:]
         self.sizes = np.array([len(w) for _, w in hashed], np.int64)
         self.shingles = [np.unique(window_hashes(w, SHINGLE)) for _, w in hashed]
         # a shingle that many items share says less about each of them
@@ -88,6 +95,10 @@ class ItemIndex:
     def search(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Matches in documents joined end to end: document number, item, start word, similarity."""
         sums, starts = bit_sums(words, max((g[0] for g in self.groups), default=1)), np.concatenate([[0], ends[:-1]])
+        if self.short:
+            for doc in np.flatnonzero((ends > starts) & (ends - starts < SHINGLE)).tolist():
+                for item in self.short.get(words[starts[doc]:ends[doc]].tobytes(), ()):
+                    yield doc, item, 0, 1.0
         for size, items, shifts, marks, tables in self.groups:
             if len(words) < size:
                 continue

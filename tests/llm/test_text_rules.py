@@ -101,3 +101,14 @@ def test_shortened_benchmark_items(spark):
     table = spark.createDataFrame([(k, " ".join(words)) for k, (_, words) in enumerate(docs)], "doc_id long, text string")
     found = {r["doc_id"]: r["item_id"] for r in benchmark_matches(table, benchmark).collect()}
     assert found == {k: i for k, (i, _) in enumerate(docs) if i is not None}
+
+
+def test_benchmark_items_of_few_words(spark):
+    benchmark = spark.createDataFrame([(1, "Name the capital"), (2, "why"), (3, " "), (4, "why"), (5, "one two three four five")],
+                                      "item_id long, text string")
+    docs = spark.createDataFrame([(1, "name  the\nCapital"), (2, "name the capital city"), (3, "Why"), (4, ""), (5, "one two three four five"),
+                                  (6, "and why not")], "doc_id long, text string")
+    for own, expected in ((benchmark, [(1, 1), (3, 2), (3, 4), (5, 5)]), (benchmark.where("item_id < 5"), [(1, 1), (3, 2), (3, 4)])):
+        found = benchmark_matches(docs, own).collect()
+        assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
+        assert all((r["start_word"], r["similarity"]) == (0, 1.0) for r in found)
