@@ -4,8 +4,10 @@ Reputation comes from labelled pages. A host with few labelled pages says little
 its rate of good pages is shrunk towards the rate of its registered domain, that towards the
 rate of its suffix, and that towards the rate of all labelled pages. Each level is a
 beta-binomial model whose prior strength is estimated from how much the groups below it differ.
-A page is blocked only where even the upper bound of its host's rate is too low, so hosts
-without evidence stay allowed.
+A host without labelled pages is expected to be like the other hosts of its domain, or, where
+that has none either, like the other domains of its suffix; where they differ much, the bounds are
+wide. A page is blocked only where even the upper bound of its host's rate is too low, so hosts
+without evidence at any level stay allowed.
 
 A url that is null or has no ``://`` has an empty host and path; it is judged like any other.
 """
@@ -78,10 +80,11 @@ def _strength(groups: DataFrame, by: list[str]) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
-    """Reputation per host from ``outcomes`` (``host``, boolean ``good``; null outcomes are ignored).
+    """Reputation of hosts, domains and suffixes from ``outcomes`` (``host``, boolean ``good``; null outcomes are ignored).
 
-    Returns ``host``, ``n_labelled``, ``rate`` (posterior mean of the share of good pages) and
-    its bounds ``rate_low`` and ``rate_high``, ``z`` posterior deviations away.
+    Returns ``level`` (``host``, ``domain`` or ``suffix``), its name in ``host``, ``n_labelled``, ``rate``
+    (posterior mean of the share of good pages) and its bounds ``rate_low`` and ``rate_high``, ``z`` posterior
+    deviations away. The row of a domain or suffix is what to expect of a host below it without labelled pages.
     """
     hosts = (outcomes.where(F.col("good").isNotNull() & (F.col("host") != ""))
              .groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
@@ -95,19 +98,23 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     top = _strength(suffixes, []).select(
         (F.col("all_good") / F.col("all")).alias("prior"), F.col("strength").alias("prior_strength"))
     under = _strength(domains, ["suffix"]).crossJoin(F.broadcast(top)).select(
-        "suffix", F.col("strength").alias("suffix_strength"),
+        "suffix", F.col("all").alias("n_suffix"), F.col("strength").alias("suffix_strength"),
         shrunk(F.col("all_good"), F.col("all"), F.col("prior"), F.col("prior_strength")).alias("suffix_rate"))
     below = _strength(hosts, ["suffix", "domain"]).join(under, "suffix").select(
-        "domain", F.col("strength").alias("domain_strength"),
+        "domain", F.col("all").alias("n_domain"), F.col("strength").alias("domain_strength"),
         shrunk(F.col("all_good"), F.col("all"), F.col("suffix_rate"), F.col("suffix_strength")).alias("domain_rate"))
-    a = F.col("good") + F.col("domain_rate") * F.col("domain_strength")
+
+    def level(name: str, groups: DataFrame, group: str, n: str, rate: Column, total: Column) -> DataFrame:
+        margin = z * F.sqrt(rate * (1 - rate) / (total + 1))
+        return groups.select(
+            F.lit(name).alias("level"), F.col(group).alias("host"), F.col(n).alias("n_labelled"), rate.alias("rate"),
+            F.greatest(F.lit(0.0), rate - margin).alias("rate_low"), F.least(F.lit(1.0), rate + margin).alias("rate_high"))
+
     total = F.col("n") + F.col("domain_strength")
-    rate = a / total
-    margin = z * F.sqrt(rate * (1 - rate) / (total + 1))
-    return hosts.join(below, "domain").select(
-        "host", F.col("n").alias("n_labelled"), rate.alias("rate"),
-        F.greatest(F.lit(0.0), rate - margin).alias("rate_low"),
-        F.least(F.lit(1.0), rate + margin).alias("rate_high"))
+    rate = shrunk(F.col("good"), F.col("n"), F.col("domain_rate"), F.col("domain_strength"))
+    return (level("host", hosts.join(below, "domain"), "host", "n", rate, total)
+            .union(level("domain", below, "domain", "n_domain", F.col("domain_rate"), F.col("domain_strength")))
+            .union(level("suffix", under, "suffix", "n_suffix", F.col("suffix_rate"), F.col("suffix_strength"))))
 
 
 def filter_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[str, str]],
@@ -115,13 +122,18 @@ def filter_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[s
     """Judge every row of ``pages`` (``page_id``, ``url``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null where none fits), ``verdict``
-    (``allow`` or ``block``) and the host's ``rate`` and ``rate_high`` (null without labels).
+    (``allow`` or ``block``) and the ``rate`` and ``rate_high`` of the host or, where it has no labelled
+    pages, of its domain or else its suffix (null where none has any).
     """
     host, path = url_parts(F.col("url"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    known = reputation.select("host", "rate", "rate_high")
-    verdict = F.when(F.col("rate_high") < min_rate, "block").otherwise("allow")
-    return judged.join(known, "host", "left").select(
+    names = {"host": F.col("host"), "domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}
+    for level, name in names.items():
+        known = reputation.where(F.col("level") == level).select(F.col("host").alias("_name"), F.struct("rate", "rate_high").alias(f"_{level}"))
+        judged = judged.join(known, name == F.col("_name"), "left").drop("_name")
+    judged = judged.withColumn("nearest", F.coalesce(*(f"_{level}" for level in names)))
+    verdict = F.when(F.col("nearest.rate_high") < min_rate, "block").otherwise("allow")
+    return judged.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce(F.col("found.verdict"), verdict).alias("verdict"), "rate", "rate_high")
+        F.coalesce(F.col("found.verdict"), verdict).alias("verdict"), "nearest.rate", "nearest.rate_high")

@@ -112,3 +112,15 @@ def test_benchmark_items_of_few_words(spark):
         found = benchmark_matches(docs, own).collect()
         assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
         assert all((r["start_word"], r["similarity"]) == (0, 1.0) for r in found)
+
+
+def test_hosts_without_labelled_pages(spark):
+    outcomes = [(f"s{i}.bad.net", False) for i in range(20) for _ in range(5)] + [(f"s{i}.mixed.net", i % 2 == 0) for i in range(20) for _ in range(5)]
+    outcomes += [(f"www.d{i}.zip", False) for i in range(20) for _ in range(5)] + [("www.fine.org", True)] * 200
+    reputation = host_reputation(spark.createDataFrame(outcomes, "host string, good boolean"))
+    hosts = {"new.bad.net": "block", "bad.net": "block", "new.mixed.net": "allow", "www.other.net": "allow", "www.other.zip": "block",
+             "new.fine.org": "allow", "www.unknown.com": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(hosts)], "page_id long, url string")
+    found = {r["host"]: r for r in filter_urls(pages, reputation, ()).collect()}
+    assert {host: r["verdict"] for host, r in found.items()} == hosts
+    assert [host for host, r in found.items() if r["rate"] is None] == ["www.unknown.com"]
