@@ -15,6 +15,7 @@ from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
 from loanlab.llm.repeated_bytes import remove_repeated_bytes
 from loanlab.llm.repeated_windows import remove_repeated
+from loanlab.llm.token_alignment import align_documents
 from loanlab.llm.token_counts import length_histogram, limit_totals
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -53,6 +54,14 @@ def _tokenizer(folder: str | None = None) -> str:
         return f.read()
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of a byte-level and a piece tokenizer's tokens in every document, measured against the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, \
+            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        return align_documents(_table(spark, data_dir, "documents"), a.read(), b.read())
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by encoded length, with the corpus's tokens at every context limit and percentiles of length."""
     return limit_totals(length_histogram(_table(spark, data_dir, "documents"), _tokenizer()))
