@@ -13,10 +13,12 @@ from loanlab.llm.language import fit_languages, predict_languages
 from loanlab.llm.line_quality import judge_lines
 from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
+from loanlab.llm.prefix_trie import EMPTY_SHA256, conversation_paths, ending_digests, prefix_nodes
 from loanlab.llm.repeated_bytes import remove_repeated_bytes
 from loanlab.llm.repeated_windows import remove_repeated
-from loanlab.llm.token_alignment import align_documents
+from loanlab.llm.token_alignment import align_documents, correspondence_scores, correspondences
 from loanlab.llm.token_counts import length_histogram, limit_totals
+from loanlab.operators.ordering import checkpoint_frame
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block"))
@@ -59,7 +61,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, \
             open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
-        return align_documents(_table(spark, data_dir, "documents"), a.read(), b.read())
+        aligned = align_documents(_table(spark, data_dir, "documents"), a.read(), b.read())
+    aligned = checkpoint_frame(aligned)
+    return correspondence_scores(aligned, correspondences(aligned))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +113,10 @@ def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte counts and a digest of every text after repeated strings of 100 bytes are removed."""
     kept = remove_repeated_bytes(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the trie of ``turns`` with a digest of the conversations that end at each."""
+    paths = checkpoint_frame(conversation_paths(turns, conversations))
+    return (prefix_nodes(paths).join(ending_digests(paths), "key", "left").drop("key")
+            .withColumnRenamed("saved_chars", "saved_tokens").fillna(EMPTY_SHA256, "ends_sha256"))

@@ -5,7 +5,7 @@ tokens ends; every token of one kind is linked with every token of the other kin
 many documents link a pair of ids tells how well the two ids correspond.
 
 A text is aligned run by run. A run is a space and what follows it up to the next single space; both
-tokenizers always part runs, so a run has the same groups in any text and is aligned once.
+tokenizers always part runs there, so a run has the same groups in any text and is aligned once.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ GATHERED = 2_000_000
 RUN = re.compile(r"(?<=\S) (?=\S)")
 SPACE_PIECE = "▁"
 LINK = np.dtype([("pair", "<u4"), ("times", "<i8")])
+#: Marks parts of texts that white space joins with their neighbours.
+UNPARTED = object()
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -67,7 +69,7 @@ class TokenAligner:
     kept: a full table becomes the old one, from which runs still in use come back.
     """
 
-    def __init__(self, byte_level_json: str, piece_model: bytes, keep: Callable[[Aligned], list], most: int = 150_000):
+    def __init__(self, byte_level_json: str, piece_model: bytes, keep: Callable[[Aligned], list], most: int = 250_000):
         self.a = Tokenizer.from_str(byte_level_json)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
         self.b = SentencePieceProcessor(model_proto=piece_model)
@@ -109,31 +111,43 @@ class TokenAligner:
         for run in [run for run in runs if run in self.old]:
             self.known[run] = self.old[run]
             runs.remove(run)
-        # Runs with white space at an edge may join with their neighbours.
-        plain = [run for run in runs if self.parted and not run[1:2].isspace() and not run[-1].isspace() and SPACE_PIECE not in run]
-        for own in [plain] if plain else []:
-            aligned = self.align(own)
-            if aligned is not None:
-                self.known.update(zip(own, self.keep(aligned), strict=True))
-                runs.difference_update(own)
+        plain = [run for run in runs if run == run.strip() != "" and SPACE_PIECE not in run]
+        aligned = self.align([" " + run for run in plain]) if plain else None
+        if aligned is not None:
+            self.known.update(zip(plain, self.keep(aligned), strict=True))
+            runs.difference_update(plain)
         for run in runs:
-            aligned = self.align([run])
-            self.known[run] = None if aligned is None else self.keep(aligned)[0]
-
-    def runs(self, text: str) -> list[str]:
-        """Split a text, with a space put in front, into runs."""
-        return [" " + part for part in (RUN.split(text) if self.parted else [text])]
+            self.known[run] = self._alone(run) if run == run.strip() != "" else UNPARTED
+
+    def _alone(self, text: str) -> object:
+        aligned = self.align([" " + text])
+        return None if aligned is None else self.keep(aligned)[0]
+
+    def _unparted(self, text: str) -> list:
+        """The runs of a text where white space meets a space; only other spaces part it."""
+        found = []
+        for run in RUN.split(text) if self.parted else [text]:
+            key = " " + run  # other keys hold no space
+            if key not in self.known:
+                self.known[key] = self.old.get(key) or self._alone(run)
+            found.append(self.known[key])
+        return found
 
     def texts(self, texts: list[str | None]) -> Iterator[list | None]:
         """What is remembered of each text's runs in order; nothing for a text without tokens."""
         if len(self.known) > self.most:
             self.old, self.known = self.known, {}
-        split = [self.runs(text) if text else [] for text in texts]
-        if missing := {run for own in split for run in own if run not in self.known}:
+        split = [text.split(" ") if text and self.parted else [""] for text in texts]
+        found = [list(map(self.known.get, own)) for own in split]
+        gaps = [[i for i, kept in enumerate(own) if kept is None] if None in own else [] for own in found]
+        if missing := {own[i] for own, at in zip(split, gaps, strict=True) for i in at}:
             self._learn(missing)
-        for own in split:
-            found = [self.known[run] for run in own]
-            yield found if found and None not in found else None
+        for text, own, kept, at in zip(texts, split, found, gaps, strict=True):
+            for i in at:
+                kept[i] = self.known[own[i]]
+            if text and UNPARTED in kept:
+                kept = self._unparted(text)
+            yield kept if text and None not in kept else None
 
 
 def _links(ids: tuple[np.ndarray, np.ndarray], cuts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,27 +173,68 @@ def _parts(batches: Iterator[pa.RecordBatch], most: int = 200) -> Iterator[pa.Re
     return (batch.slice(at, most) for batch in batches for at in range(0, len(batch), most))
 
 
-def correspondences(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFrame:
-    """Pairs of token ids that the documents of ``docs`` (``text``) link.
+def align_documents(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFrame:
+    """The token groups of every document (``doc_id`` of any kind, ``text``).
 
-    ``byte_level_json`` is a byte-level tokenizer (ids ``a``), ``piece_model`` a piece tokenizer that puts
-    a space in front (ids ``b``); both have at most 65,536 ids. Returns ``a``, ``b``, ``n_docs`` (documents
-    that hold the pair linked) and ``best``, whether no other ``b`` has more documents for this ``a``.
-    Texts that are null, empty, or that a tokenizer does not give back byte for byte have no links.
+    ``byte_level_json`` is a byte-level tokenizer (ids ``a``), ``piece_model`` a piece tokenizer that puts a
+    space in front (ids ``b``); both have at most 65,536 ids. Returns per row ``doc_id``, ``n_a`` and ``n_b``
+    (tokens), ``n_groups``, ``n_links``, ``groups_sha256`` (digest of the groups written as
+    ``a1,a2|b1;a3|b2,b3``), and the distinct linked pairs as ``pairs`` (unsigned 32-bit, ``a * 65536 + b``)
+    with ``times``, how often each is linked (unsigned, of the width that the largest needs). Texts that are
+    null, empty, or that a tokenizer does not give back byte for byte have no tokens: zeros and ''.
     """
     shared = docs.sparkSession.sparkContext.broadcast((byte_level_json, piece_model))
 
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def keep(x: Aligned) -> list[tuple[bytes, bytes, bytes]]:
+            links = [x.links[i:j].tobytes() for i, j in zip(x.link_cuts[:-1], x.link_cuts[1:], strict=True)]
+            return list(zip([row.tobytes() for row in x.measures()], written.groups(x), links, strict=True))
+
+        aligner = TokenAligner(*shared.value, keep)
+        written = WrittenGroups(*(len(own) for own in aligner.token_bytes))
+        for batch in _parts(batches):
+            measures, rows = [], []
+            for found in aligner.texts(batch["text"].to_pylist()):
+                if found is None:
+                    measures.append(np.zeros(4, np.int64))
+                    rows.append(("", b"", b""))
+                    continue
+                own, groups, linked = zip(*found, strict=True)
+                measures.append(np.frombuffer(b"".join(own), np.int64).reshape(-1, 4).sum(axis=0))
+                digest = hashlib.sha256(groups[0])
+                for at in range(1, len(groups), 10_000):
+                    digest.update(b";" + b";".join(groups[at:at + 10_000]))
+                links = np.frombuffer(b"".join(linked), LINK)
+                pairs, at = np.unique(links["pair"], return_inverse=True)
+                times = np.zeros(len(pairs), np.int64)
+                np.add.at(times, at, links["times"])
+                rows.append((digest.hexdigest(), pairs.tobytes(), times.astype(np.min_scalar_type(times.max())).tobytes()))
+            digests, pairs, times = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *map(pa.array, np.stack(measures, axis=1)), pa.array(digests, pa.string()),
+                 pa.array(pairs, pa.binary()), pa.array(times, pa.binary())],
+                names=["doc_id", *MEASURES, "groups_sha256", "pairs", "times"])
+
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{m} long' for m in MEASURES)}, "
+              "groups_sha256 string, pairs binary, times binary")
+    return docs.select("doc_id", "text").mapInArrow(align, schema)
+
+
+def correspondences(aligned: DataFrame) -> DataFrame:
+    """Pairs of token ids linked by the documents of :func:`align_documents`.
+
+    Returns ``a``, ``b``, ``n_docs`` (documents that hold the pair linked) and ``best``, whether no other
+    ``b`` has more documents for this ``a``.
+    """
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = TokenAligner(*shared.value, lambda x: [
-            x.links["pair"][i:j].tobytes() for i, j in zip(x.link_cuts[:-1], x.link_cuts[1:], strict=True)])
         pairs, n_docs = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         held: list[np.ndarray] = []
         n_held = 0
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             keys, at = np.unique(np.concatenate([pairs, *held]), return_inverse=True)
-            weights = np.concatenate([n_docs, np.ones(n_held, np.int64)])
-            return keys, np.bincount(at, weights, len(keys)).astype(np.int64)
+            return keys, np.bincount(at, np.concatenate([n_docs, np.ones(n_held, np.int64)]), len(keys)).astype(np.int64)
 
         def rows() -> Iterator[pa.RecordBatch]:
             for at in range(0, len(pairs), 100_000):
@@ -188,99 +243,71 @@ def correspondences(docs: DataFrame, byte_level_json: str, piece_model: bytes) -
                     [pa.array((own >> 16).astype(np.int32)), pa.array((own & 0xFFFF).astype(np.int32)),
                      pa.array(n_docs[at:at + 100_000])], names=["a", "b", "n_docs"])
 
-        for batch in _parts(batches):
-            for found in aligner.texts(batch["text"].to_pylist()):
-                if found is not None:
-                    held.append(np.unique(np.frombuffer(b"".join(set(found)), np.uint32)))
-                    n_held += len(held[-1])
-            if n_held >= GATHERED:
-                pairs, n_docs = merged()
-                held, n_held = [], 0
-            if len(pairs) >= 2 * GATHERED:
+        for batch in batches:
+            for own in batch["pairs"]:
+                held.append(np.frombuffer(own.as_buffer(), np.uint32))
+                n_held += len(held[-1])
+                if n_held >= GATHERED:
+                    pairs, n_docs = merged()
+                    held, n_held = [], 0
+            if len(pairs) >= GATHERED:
                 yield from rows()
                 pairs, n_docs = pairs[:0], n_docs[:0]
         pairs, n_docs = merged()
         yield from rows()
 
-    counts = (docs.select("text").mapInArrow(count, "a int, b int, n_docs long")
+    counts = (aligned.select("pairs").mapInArrow(count, "a int, b int, n_docs long")
               .groupBy("a", "b").agg(F.sum("n_docs").alias("n_docs")))
     return counts.withColumn("best", F.col("n_docs") == F.max("n_docs").over(Window.partitionBy("a")))
 
 
-def align_documents(docs: DataFrame, byte_level_json: str, piece_model: bytes, pairs: DataFrame | None = None,
-                    most_sent: int = MOST_SENT) -> DataFrame:
-    """Each document's token groups, measured against the corpus's :func:`correspondences` (``pairs``).
+def _times(pairs: pa.Scalar, times: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    keys, raw = np.frombuffer(pairs.as_buffer(), np.uint32), times.as_buffer()
+    return keys, np.frombuffer(raw, f"u{len(raw) // len(keys) if len(keys) else 1}").astype(np.int64)
 
-    Returns per row of ``docs`` (``doc_id`` of any kind, ``text``): ``doc_id``, ``n_a`` and ``n_b`` (tokens),
-    ``n_groups``, ``n_links``, ``n_best`` (links whose pair is the best for its ``a``), ``count_sum`` (the
-    documents of each link's pair, summed) and ``groups_sha256``, a digest of the groups written as
-    ``a1,a2|b1;a3|b2,b3``. Texts without tokens have zeros and ''. Up to ``most_sent`` pairs are sent to
-    every task; more are joined with each document's links.
-    """
-    spark = docs.sparkSession
-    pairs = checkpoint_frame(correspondences(docs, byte_level_json, piece_model) if pairs is None else pairs)
-    shared = spark.sparkContext.broadcast((byte_level_json, piece_model))
-    sent = None
-    if pairs.count() <= most_sent:
-        table = pairs.select((F.col("a").cast("long") * 65536 + F.col("b")).alias("pair"), "n_docs", "best").toArrow()
-        keys, n_docs, best = (column.to_numpy() for column in table.columns)
-        order = np.argsort(keys)
-        sent = spark.sparkContext.broadcast((keys[order].astype(np.uint32), n_docs[order], best[order]))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def keep(x: Aligned) -> list[tuple[bytes, bytes, bytes]]:
-            scores = np.zeros((len(x.group_cuts) - 1, 2), np.int64)
-            if sent is not None:
-                keys, n_docs, best = sent.value
-                at, times = np.searchsorted(keys, x.links["pair"]), x.links["times"]
-                scores = np.add.reduceat(np.stack([best[at] * times, n_docs[at] * times], axis=1), x.link_cuts[:-1])
-            measures = np.concatenate([x.measures(), scores], axis=1)
-            links = [b""] * len(measures) if sent is not None else [
-                x.links[i:j].tobytes() for i, j in zip(x.link_cuts[:-1], x.link_cuts[1:], strict=True)]
-            return list(zip([row.tobytes() for row in measures], written.groups(x), links, strict=True))
 
-        aligner = TokenAligner(*shared.value, keep)
-        written = WrittenGroups(*(len(own) for own in aligner.token_bytes))
-        for batch in _parts(batches):
-            measures, digests, links = [], [], []
-            for found in aligner.texts(batch["text"].to_pylist()):
-                if found is None:
-                    measures.append(np.zeros(6, np.int64))
-                    digests.append("")
-                    links.append([])
-                    continue
-                own, groups, linked = zip(*found, strict=True)
-                measures.append(np.frombuffer(b"".join(own), np.int64).reshape(-1, 6).sum(axis=0))
-                digest = hashlib.sha256(groups[0])
-                for at in range(1, len(groups), 10_000):
-                    digest.update(b";" + b";".join(groups[at:at + 10_000]))
-                digests.append(digest.hexdigest())
-                if sent is None:
-                    every = np.frombuffer(b"".join(linked), LINK)
-                    keys, at = np.unique(every["pair"], return_inverse=True)
-                    times = np.zeros(len(keys), np.int64)
-                    np.add.at(times, at, every["times"])
-                    links.append([{"a": k >> 16, "b": k & 0xFFFF, "times": n} for k, n in zip(keys.tolist(), times.tolist(), strict=True)])
-                else:
-                    links.append([])
-            columns = np.stack(measures, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, columns), pa.array(digests, pa.string()),
-                 pa.array(links, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())])))],
-                names=["doc_id", *MEASURES, "n_best", "count_sum", "groups_sha256", "links"])
+def correspondence_scores(aligned: DataFrame, pairs: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """Measure the documents of :func:`align_documents` against the corpus's :func:`correspondences`.
 
-    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{m} long' for m in MEASURES)}, "
-              "n_best long, count_sum long, groups_sha256 string, links array<struct<a int, b int, times long>>")
-    measured = docs.select("doc_id", "text").mapInArrow(measure, schema)
-    if sent is not None:
-        return measured.drop("links")
-    measured = checkpoint_frame(measured.withColumn("_row", F.monotonically_increasing_id()))
-    scores = (measured.select("_row", F.inline("links")).join(pairs, ["a", "b"])
-              .groupBy("_row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("_best"),
-                                   F.sum(F.col("n_docs") * F.col("times")).alias("_sum")))
-    return measured.join(scores, "_row", "left").select(
-        "doc_id", *MEASURES, F.coalesce("_best", F.lit(0)).alias("n_best"), F.coalesce("_sum", F.lit(0)).alias("count_sum"),
-        "groups_sha256")
+    Replaces their pairs by ``n_best`` (links whose pair is the best for its ``a``) and ``count_sum`` (the
+    documents of each link's pair, summed). Up to ``most_sent`` pairs are sent to every task; more are
+    joined with each document's links.
+    """
+    pairs = checkpoint_frame(pairs)
+    rest = [c for c in aligned.columns if c not in ("pairs", "times")]
+    if pairs.count() > most_sent:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, own, times in zip(batch["_row"], batch["pairs"], batch["times"], strict=True):
+                    keys, n = _times(own, times)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(keys), row.as_py())), pa.array((keys >> 16).astype(np.int32)),
+                         pa.array((keys & 0xFFFF).astype(np.int32)), pa.array(n)], names=["_row", "a", "b", "n"])
+
+        aligned = checkpoint_frame(aligned.withColumn("_row", F.monotonically_increasing_id()))
+        links = aligned.select("_row", "pairs", "times").mapInArrow(unpack, "_row long, a int, b int, n long")
+        scores = links.join(pairs, ["a", "b"]).groupBy("_row").agg(
+            F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n_docs") * F.col("n")).alias("count_sum"))
+        return aligned.select("_row", *rest).join(scores, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])
+
+    table = pairs.select((F.col("a").cast("long") * 65536 + F.col("b")).alias("pair"), "n_docs", "best").toArrow()
+    keys, n_docs, best = (column.to_numpy() for column in table.columns)
+    order = np.argsort(keys)
+    sent = aligned.sparkSession.sparkContext.broadcast((keys[order].astype(np.uint32), n_docs[order], best[order]))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n_docs, best = sent.value
+        for batch in batches:
+            found = np.zeros((len(batch), 2), np.int64)
+            for row, (own, times) in enumerate(zip(batch["pairs"], batch["times"], strict=True)):
+                own, times = _times(own, times)
+                at = np.searchsorted(keys, own)
+                found[row] = times[best[at]].sum(), (n_docs[at] * times).sum()
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *map(pa.array, found.T.copy())],
+                                             names=[*rest, "n_best", "count_sum"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*rest).schema)
+    return aligned.mapInArrow(score, f"{schema}, n_best long, count_sum long")
 
 
 class WrittenGroups:

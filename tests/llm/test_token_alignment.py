@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from loanlab.llm.token_alignment import align_documents, byte_level_bytes
+from loanlab.llm.token_alignment import align_documents, byte_level_bytes, correspondence_scores, correspondences
 from tests.llm.made_texts import made_documents
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
@@ -58,8 +58,13 @@ def _expected(rows, models):
     for doc_id, own in groups.items():
         written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in own)
         yield (doc_id, sum(len(g[0]) for g in own), sum(len(g[1]) for g in own), len(own), len(links[doc_id]),
-               sum(n_docs[p] == best[p[0]] for p in links[doc_id]), sum(n_docs[p] for p in links[doc_id]),
-               hashlib.sha256(written.encode()).hexdigest() if own else "")
+               hashlib.sha256(written.encode()).hexdigest() if own else "",
+               sum(n_docs[p] == best[p[0]] for p in links[doc_id]), sum(n_docs[p] for p in links[doc_id]))
+
+
+def _found(docs, models, **options):
+    aligned = align_documents(docs, *models)
+    return sorted(map(tuple, correspondence_scores(aligned, correspondences(aligned), **options).collect()), key=str)
 
 
 def test_alignment(spark, models):
@@ -70,15 +75,16 @@ def test_alignment(spark, models):
     rows += [(2000 + i, "".join(rng.choices(signs, k=rng.randint(0, 60)))) for i in range(500)]
     rows += [(3000, "=" * 3000 + " x"), (3001, "<|endoftext|> <s> don't  stop"), (3002, " " * 50), (3003, "\x00")]
     docs = spark.createDataFrame([(*row, 0, 0) for row in rows], "doc_id long, text string, n_a int, pair int").repartition(4)
-    expected = sorted(_expected(rows, models))
-    assert sorted(map(tuple, align_documents(docs, *models).collect())) == expected
+    expected = sorted(_expected(rows, models), key=str)
+    assert _found(docs, models) == expected
     # More pairs than may be sent to every task are joined instead.
-    assert sorted(map(tuple, align_documents(docs, *models, most_sent=10).collect())) == expected
+    assert _found(docs, models, most_sent=10) == expected
 
 
 def test_repeated_rows_and_no_rows(spark, models):
     docs = spark.createDataFrame([(1, "some text")] * 2 + [(None, "some text")], "doc_id int, text string")
-    found = align_documents(docs, *models, most_sent=0).collect()
-    assert [r["doc_id"] for r in found].count(1) == 2 and len({tuple(r)[1:] for r in found}) == 1
-    assert {r["count_sum"] for r in found} == {3 * found[0]["n_links"]}
-    assert align_documents(docs.limit(0), *models).count() == 0
+    for most_sent in (0, 100):
+        found = _found(docs, models, most_sent=most_sent)
+        assert [r[0] for r in found] == [1, 1, None] and len({r[1:] for r in found}) == 1
+        assert found[0][-1] == 3 * found[0][4]
+    assert _found(docs.limit(0), models) == []
