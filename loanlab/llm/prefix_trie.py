@@ -91,7 +91,7 @@ class _Rows:
         active, left = np.arange(len(self.order)), np.zeros(len(self.order), bool)
         for at in range(0, int(self.lengths.max()), WIDTH):
             still = np.flatnonzero(self.lengths[self.order[active]] > at)
-            left = np.logical_or.reduceat(left, np.append(0, still[:-1] + 1))  # over rows that ended as well
+            left = np.logical_or.reduceat(left[:still[-1] + 1], np.append(0, still[:-1] + 1))  # over rows that ended as well
             active = active[still]
             matrix, _, _ = self.block(self.order[active], at)
             change = np.ones(matrix.shape, bool)
