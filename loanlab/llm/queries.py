@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.llm.benchmark_overlap import benchmark_matches
@@ -13,6 +13,7 @@ from loanlab.llm.language import fit_languages, predict_languages
 from loanlab.llm.line_quality import judge_lines
 from loanlab.llm.near_duplicates import near_duplicates
 from loanlab.llm.packing import pack_pieces, tokenized_pieces
+from loanlab.llm.personal_data import disclosing_terms, personal_spans
 from loanlab.llm.prefix_trie import EMPTY_SHA256, conversation_paths, ending_digests, prefix_nodes
 from loanlab.llm.repeated_bytes import remove_repeated_bytes
 from loanlab.llm.repeated_windows import remove_repeated
@@ -109,6 +110,22 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def _written_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of what patterns find, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_spans(docs, disclosing_terms(docs))
+    counts = (F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone"))
+    by_pattern = F.filter("spans", lambda s: s.kind != "term")
+    return found.select("doc_id", *counts, F.sha2(_written_spans(by_pattern).cast("binary"), 256).alias("base_sha256"),
+                        _written_spans(F.col("spans")).alias("spans"))
+
+
 def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte counts and a digest of every text after repeated strings of 100 bytes are removed."""
     kept = remove_repeated_bytes(_table(spark, data_dir, "documents"))
