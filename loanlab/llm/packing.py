@@ -8,6 +8,7 @@ points to.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -36,6 +37,8 @@ class WordIds:
 
     #: All ASCII signs, and the first bytes of characters that may be other signs, as ``!``.
     SIGNS = bytes(33 if chr(b) in string.punctuation or b in (0xC2, *range(0xC4, 256)) else b for b in range(256))
+    #: A character of several bytes that may be a sign, right before a sign; looked for after ``SIGNS``.
+    LONG_SIGN = re.compile(rb"![\x80-\xBF]+!")
 
     def __init__(self, tokenizer_json: str, most: int = 450_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
@@ -67,7 +70,8 @@ class WordIds:
 
     def _words(self, text: bytes) -> list[bytes]:
         signs = text.translate(self.SIGNS)
-        if b"!!" not in signs and b" !" not in signs and b"\xc3\x97" not in text and b"\xc3\xb7" not in text:
+        if b"!!" not in signs and b" !" not in signs and b"\xc3\x97" not in text and b"\xc3\xb7" not in text \
+                and not self.LONG_SIGN.search(signs):
             # every sign stands alone behind a letter or digit, so it can be parted from it
             text = text.lower().replace(b".", b" . ").replace(b",", b" , ")
         return text.split()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loanlab.llm.chat_format import conversation_digests, format_conversations
-from loanlab.llm.packing import pack_pieces, tokenized_pieces
+from loanlab.llm.packing import WordIds, pack_pieces, tokenized_pieces
 from loanlab.llm.templates import TemplateError, compile_template
 from loanlab.llm.token_counts import length_histogram, limit_totals
 from tests.llm.made_texts import made_documents
@@ -74,6 +75,22 @@ def test_packing(spark):
     assert pack_pieces(tokenized_pieces(docs.limit(0), source)).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_word_ids_of_random_signs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        source = f.read()
+    rng = random.Random(8)
+    signs = [*"ab Z1 \n.,.,'!-_#", *"éß×÷£°\xa0µª", *"…€—™。日本миअ\u0301\u2028", *"😀𝔘🏴"]  # one to four bytes
+    texts = ["wait….", "50€.", "日本。.", "x—, y", "a™."]
+    texts += ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(20_000)]
+    tokenizer, words = Tokenizer.from_str(source), WordIds(source)
+    for at in range(0, len(texts), 500):
+        own = texts[at:at + 500]
+        expected = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(own, add_special_tokens=False)]
+        found = words.texts([text.encode() for text in own])
+        assert [text for text, a, b in zip(own, expected, found, strict=True) if a != b] == []
+
+
 def test_token_totals_at_every_limit(spark):
     for lengths in ([0, 0, 1, 4, 4, 9], [5] * 300 + [2], []):
         histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "n_tokens long, n_docs long")
