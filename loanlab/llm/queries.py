@@ -119,7 +119,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of what patterns find, and all spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_spans(docs, disclosing_terms(docs))
-    counts = (F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    counts = (F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
               for kind in ("email", "ip", "card", "phone"))
     by_pattern = F.filter("spans", lambda s: s.kind != "term")
     return found.select("doc_id", *counts, F.sha2(_written_spans(by_pattern).cast("binary"), 256).alias("base_sha256"),
