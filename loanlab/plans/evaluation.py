@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.functions.columns import run_score
+from loanlab.functions.columns import run_score, total_money
 from loanlab.operators import metrics
+from loanlab.operators.dedup import deduplicate
 from loanlab.operators.filters import equality_filter
-from loanlab.sources.tables import holdout_scores
+from loanlab.sources.tables import holdout_scores, loan_records
 
 RUN = ["run_name"]
+OUTCOMES = ["tp", "fp", "fn", "tn"]
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,34 @@ def holdout_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binary_metrics(_scored(spark, data_dir), RUN)
 
 
+def best_threshold_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score threshold of each run with the highest F1 for defaults."""
+    return metrics.best_threshold(_scored(spark, data_dir), RUN)
+
+
+def outcome_amounts(scored: DataFrame, loans: DataFrame) -> DataFrame:
+    """Money behind the hits and misses of each run.
+
+    ``scored``: ``run_name, loan_id, label, prediction``; ``loans``: one row per ``loan_id`` with ``lent``
+    and ``interest_due``. Four rows per run, one for each ``outcome``, with the ``scored`` rows and the sums of
+    their loans' amounts; null and NaN amounts, and scores without a loan, add nothing.
+    """
+    outcome = F.concat(F.when(F.col("label") == F.col("prediction"), "t").otherwise("f"),
+                       F.when(F.col("prediction") == 1, "p").otherwise("n"))
+    amounts = loans.select("loan_id", *[F.nanvl(c, F.lit(None)).alias(c) for c in ("lent", "interest_due")])
+    rows = scored.join(amounts, "loan_id", "left").withColumn("outcome", outcome)
+    sums = rows.groupBy("run_name", "outcome").agg(
+        F.count("*").alias("scored"), F.sum("lent").alias("lent"), F.sum("interest_due").alias("interest_due"))
+    every = scored.select("run_name").distinct().select("run_name", F.explode(F.array(*map(F.lit, OUTCOMES))).alias("outcome"))
+    return every.join(sums, ["run_name", "outcome"], "left").fillna(0, ["scored", "lent", "interest_due"])
+
+
+def holdout_money_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts lent and interest due behind each run's true and false positives and negatives."""
+    loans = loan_records(spark, data_dir).select("loan_id", F.col("total_loan").alias("lent"), total_money().alias("interest_due"))
+    return outcome_amounts(_scored(spark, data_dir), deduplicate(loans, "loan_id"))
+
+
 def svm_true_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows of the SVM run that are true positives, kept by an equality filter."""
     rows = holdout_scores(spark, data_dir).select("run_name", "loan_id", "is_default", "prediction")
@@ -143,3 +173,25 @@ MATCHING_ROWS_FILTER_SQL = """
 SELECT run_name, loan_id, is_default, prediction FROM holdout_scores
 WHERE run_name = 'svm_all' AND prediction = 1.0 AND is_default = 1
 """
+
+BEST_THRESHOLD_BY_RUN_SQL = f"""
+WITH s AS (SELECT run_name, CAST(score AS DOUBLE) AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) AS n
+           FROM {_SCORED_SQL} WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY run_name, score),
+c AS (SELECT run_name, threshold, sum(pos) OVER w AS tp, sum(n) OVER w AS chosen, sum(pos) OVER (PARTITION BY run_name) AS p
+      FROM s WINDOW w AS (PARTITION BY run_name ORDER BY threshold DESC)),
+r AS (SELECT run_name, threshold, tp / chosen::DOUBLE AS precision, CASE WHEN p = 0 THEN 0 ELSE tp / p::DOUBLE END AS recall,
+             2 * tp / (chosen + p)::DOUBLE AS f1 FROM c)
+SELECT run_name, threshold, precision, recall, f1 FROM r
+QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY f1 DESC, threshold DESC) = 1
+"""
+
+HOLDOUT_MONEY_BY_OUTCOME_SQL = """
+WITH loans AS (SELECT loan_id, any_value(total_loan) AS lent,
+                      any_value(year_of_loan * 12.0::DOUBLE * monthly_payment - total_loan) AS due FROM loan_records GROUP BY loan_id),
+s AS (SELECT run_name, lent, due, CASE WHEN is_default = 1 THEN if(prediction = 1, 'tp', 'fn') ELSE if(prediction = 1, 'fp', 'tn') END AS outcome
+      FROM holdout_scores LEFT JOIN loans USING (loan_id))
+SELECT run_name, o.outcome, CAST(count(*) FILTER (WHERE s.outcome = o.outcome) AS BIGINT) AS scored,
+  coalesce(sum(lent) FILTER (WHERE s.outcome = o.outcome AND NOT isnan(lent)), 0) AS lent,
+  coalesce(sum(due) FILTER (WHERE s.outcome = o.outcome AND NOT isnan(due)), 0) AS interest_due
+FROM s, (VALUES ('tp'), ('fp'), ('fn'), ('tn')) AS o(outcome) GROUP BY run_name, o.outcome
+"""

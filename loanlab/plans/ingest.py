@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.operators.drift import drift
 from loanlab.operators.filters import drop_incomplete
 from loanlab.plans.features import MODEL_INPUTS, SEED, category_sizes, coded, with_features
 from loanlab.operators.encoding import category_dictionary as fit_dictionary
 from loanlab.operators import models
 from loanlab.plans.training import FOREST, _fit_forest, _fit_once, _key
-from loanlab.schema import CATEGORY_COLUMNS, EXPORT_COLUMNS, LABEL
+from loanlab.schema import CATEGORY_COLUMNS, EXPORT_COLUMNS, LABEL, NUMERIC_FEATURES
 from loanlab.session import fresh_output
 from loanlab.sources.export_csv import classify_lines, load_summary, quarantined_lines, valid_records
 from loanlab.sources.tables import loan_csv_lines, loan_records
@@ -110,3 +111,10 @@ def score_new_applications(spark: SparkSession, data_dir: str, seed: int = SEED,
     scored = score_applications(records, model, dictionary)
     scoring_counts(records, scored).write.parquet(counts_path or fresh_output(spark, "scoring_counts"))
     return scored
+
+
+def application_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the export files has moved from the loan table, before scoring them."""
+    records = valid_records(classify_lines(loan_csv_lines(spark, data_dir)))
+    moved = drift(loan_records(spark, data_dir), records, NUMERIC_FEATURES, CATEGORY_COLUMNS)
+    return moved.withColumnRenamed("missing_old", "missing_table")

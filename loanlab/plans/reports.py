@@ -24,6 +24,7 @@ from loanlab.operators.profiling import (
 )
 from loanlab.session import fresh_output
 from loanlab.sources import sinks
+from loanlab.sources.files import text_scan
 from loanlab.sources.tables import industry_lines, loan_records
 
 
@@ -87,6 +88,26 @@ def industry_lines_export(spark: SparkSession, data_dir: str,
     return spark.read.text(out)
 
 
+def rank_text_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Rank the lines of any plain text under ``folder`` and write ``line<TAB>n`` in rank order to ``out_dir``.
+
+    Each line is one record, taken whole. Refuses to write into an existing folder.
+    """
+    ranked = industry_ranking(text_scan(spark, folder))
+    sinks.count_tsv_sink(ranked, "industry", out_dir)
+    return ranked
+
+
+def industry_count_main_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The industry count end to end: write the loan table's industries as plain text, then rank what lies there.
+
+    ``out_dir`` gets the folders ``industries`` and ``ranking``.
+    """
+    out = out_dir or fresh_output(spark, "industry_count_main_run")
+    sinks.column_text_sink(loan_records(spark, data_dir), "industry", f"{out}/industries")
+    return rank_text_folder(spark, f"{out}/industries", f"{out}/ranking")
+
+
 def loan_amount_histogram_report(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_output(spark, "loan_amount_histogram_report")
@@ -196,3 +217,8 @@ UNION ALL SELECT 'employer_share', CAST(count(*) AS BIGINT) FROM ({EMPLOYER_SHAR
 UNION ALL SELECT 'loan_interest', CAST(count(*) AS BIGINT) FROM loan_records
 UNION ALL SELECT 'long_tenure', CAST(count(*) AS BIGINT) FROM ({LONG_TENURE_SQL})
 """
+
+INDUSTRY_COUNT_MAIN_RUN_SQL = """
+WITH counts AS (SELECT coalesce(industry, '') AS industry, count(*) AS n FROM loan_records GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, industry) AS INTEGER) AS position, industry, CAST(n AS BIGINT) AS n FROM counts
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanlab.plans import analysis, evaluation, features, reports
+from loanlab.plans import analysis, evaluation, features, history, reports
 from tests.conftest import duck
 from tests.helpers import canon
 
@@ -36,6 +36,10 @@ JOBS = [
     (evaluation.roc_curve_points, evaluation.ROC_CURVE_POINTS_SQL),
     (evaluation.holdout_metrics_by_run, evaluation.HOLDOUT_METRICS_BY_RUN_SQL),
     (evaluation.svm_true_positives, evaluation.MATCHING_ROWS_FILTER_SQL),
+    (evaluation.best_threshold_by_run, evaluation.BEST_THRESHOLD_BY_RUN_SQL),
+    (evaluation.holdout_money_by_outcome, evaluation.HOLDOUT_MONEY_BY_OUTCOME_SQL),
+    (reports.industry_count_main_run, reports.INDUSTRY_COUNT_MAIN_RUN_SQL),
+    (history.borrower_history, history.BORROWER_HISTORY_SQL),
     (features.category_dictionary, features.CATEGORY_DICTIONARY_SQL),
     (features.category_index, features.CATEGORY_INDEX_SQL),
     (features.feature_vectors, features.FEATURE_VECTORS_SQL),
