@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from loanlab.functions.columns import is_missing
 from loanlab.operators.ordering import attach_scalars, positions
 
+#: Histogram bins that one row makes.
+BINS_AT_ONCE = 10_000
+
 
 def value_counts(df: DataFrame, col: str, count_col: str = "n") -> DataFrame:
     """Rows per distinct value of ``col``; null is one value."""
@@ -25,12 +28,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def column_max(df: DataFrame, col: str) -> DataFrame:
-    """The largest value of ``col``, ignoring null and NaN, as ``max_value``."""
-    c = F.col(col)
-    return df.agg(F.max(F.when(~F.isnan(c), c)).alias("max_value"))
-
-
 def frequency_ranking(df: DataFrame, col: str, count_col: str = "n",
                       position_col: str = "position") -> DataFrame:
     """Every value of ``col`` with its count and its rank: most frequent first, ties by value
@@ -53,8 +50,7 @@ def category_share(df: DataFrame, col: str, count_col: str = "n",
                    share_col: str = "share") -> DataFrame:
     """Rows per value of ``col`` and their fraction of all rows."""
     counts = value_counts(df, col, count_col)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return attach_scalars(counts, total).select(
+    return attach_scalars(counts, row_count(df).withColumnRenamed("n", "_total")).select(
         col, count_col, (F.col(count_col) / F.col("_total")).alias(share_col)
     )
 
@@ -90,9 +86,14 @@ def histogram_fixed_width(df: DataFrame, col: str, width: int = 1000,
     )
     value_cols = [c for c in counts.columns if c not in (*group_cols, "_bin")]
     tops = counts.groupBy(*group_cols).agg(F.max("_bin").alias("_top"))
-    bins = tops.select(
-        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_top"))).alias("_b"),
+    # Bins are made a stretch at a time, and stretches are dealt to all tasks: one huge value makes many.
+    stretches = tops.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], "_top",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_top"), F.lit(BINS_AT_ONCE).cast("long"))).alias("_from"),
+    ).repartition("_from")
+    bins = stretches.select(
+        *[f"_g{i}" for i in range(len(group_cols))],
+        F.explode(F.sequence("_from", F.least("_top", F.col("_from") + BINS_AT_ONCE - 1))).alias("_b"),
     )
     # Null group keys must meet their counts, so join with null-safe equality.
     cond = [bins["_b"] == counts["_bin"]] + [

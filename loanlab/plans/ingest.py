@@ -5,7 +5,7 @@ file's header is skipped, empty lines are skipped, malformed lines go to a quara
 with their file name, line number and text, and valid records are appended to a loan table.
 
 Both tables are partitioned by export file and written with dynamic partition overwrite:
-loading a file again replaces exactly that file's partition, so a rerun after a stop never
+loading a file again replaces exactly that file's partitions, so a rerun after a stop never
 adds a row twice, and other files already loaded stay untouched.
 """
 
@@ -25,24 +25,35 @@ from loanlab.session import fresh_output
 from loanlab.sources.export_csv import classify_lines, load_summary, quarantined_lines, valid_records
 from loanlab.sources.tables import loan_csv_lines, loan_records
 
-LOADED_COLUMNS = ["file_name", "line_no"] + [name for name, _ in EXPORT_COLUMNS]
 LOADED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in [("file_name", "string"), ("line_no", "int"), *EXPORT_COLUMNS])
+QUARANTINE_SCHEMA = "file_name string, line_no int, line string"
+SCORED_SCHEMA = "file_name string, line_no int, loan_id bigint, score double, prediction int"
 
 
-def write_by_file(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet partitioned by ``file_name``, replacing only the partitions of
-    the files present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_by_file(df: DataFrame, path: str, files: DataFrame) -> None:
+    """Write ``df`` as Parquet partitioned by ``file_name``, replacing the partitions of all ``files``.
+
+    A file without rows in ``df`` gets one row of nulls, so nothing of an earlier load stays;
+    :func:`read_by_file` leaves such rows out.
+    """
+    empty = files.select("file_name").distinct().join(df.select("file_name").distinct(), "file_name", "left_anti")
+    (df.unionByName(empty, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("file_name").parquet(path))
 
 
+def read_by_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows at ``path`` as written by :func:`write_by_file`; ``schema`` has a column ``line_no``."""
+    return spark.read.schema(schema).parquet(path).where("line_no is not null").select(
+        *(part.split()[0] for part in schema.split(", ")))
+
+
 def load_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse ``file_name, line_no, line`` rows; append valid records to ``table_path`` and
     malformed lines to ``quarantine_path``, both idempotently per export file."""
     classified = lines.transform(classify_lines).persist()
     try:
-        write_by_file(valid_records(classified), table_path)
-        write_by_file(quarantined_lines(classified), quarantine_path)
+        write_by_file(valid_records(classified), table_path, classified)
+        write_by_file(quarantined_lines(classified), quarantine_path, classified)
     finally:
         classified.unpersist()
 
@@ -64,7 +75,7 @@ def loan_csv_load(spark: SparkSession, data_dir: str, table_path: str | None = N
     table = table_path or fresh_output(spark, "loan_csv_load")
     quarantine = quarantine_path or fresh_output(spark, "loan_csv_quarantine")
     load_lines(loan_csv_lines(spark, data_dir), table, quarantine)
-    return spark.read.schema(LOADED_SCHEMA).parquet(table).select(*LOADED_COLUMNS)
+    return read_by_file(spark, table, LOADED_SCHEMA)
 
 
 def full_table_forest(spark: SparkSession, data_dir: str, seed: int = SEED):

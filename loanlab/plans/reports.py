@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlab.functions.columns import total_money
 from loanlab.operators.dedup import deduplicate
-from loanlab.operators.filters import tenure_filter
+from loanlab.operators.filters import project_columns, tenure_filter
 from loanlab.operators.profiling import (
     category_share,
     frequency_ranking,
@@ -54,7 +54,7 @@ def loan_interest(loans: DataFrame) -> DataFrame:
 
 
 def long_tenure(loans: DataFrame, over_years: int = 5) -> DataFrame:
-    return tenure_filter(loans, over_years).select("user_id", "censor_status", "work_year")
+    return project_columns(tenure_filter(loans, over_years), keep=["user_id", "censor_status", "work_year"])
 
 
 # --- jobs ------------------------------------------------------------------------------------

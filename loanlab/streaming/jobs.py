@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlab.functions.columns import total_money
 from loanlab.operators.filters import tenure_filter
 from loanlab.operators.ordering import attach_scalars
-from loanlab.plans.ingest import LOADED_COLUMNS, score_applications, scoring_counts, write_by_file
+from loanlab.plans.ingest import LOADED_SCHEMA, read_by_file, score_applications, scoring_counts, write_by_file
 from loanlab.session import checkpoint_dir, fresh_output
 from loanlab.sources.export_csv import classify_lines, quarantined_lines, valid_records
 from loanlab.sources.files import export_name, split_file_lines
@@ -271,8 +271,8 @@ def start_csv_ingest(spark: SparkSession, folder: str, table: str, quarantine: s
     def write(batch: DataFrame) -> None:
         classified = classify_lines(batch).persist()
         try:
-            write_by_file(valid_records(classified), table)
-            write_by_file(quarantined_lines(classified), quarantine)
+            write_by_file(valid_records(classified), table, classified)
+            write_by_file(quarantined_lines(classified), quarantine, classified)
         finally:
             classified.unpersist()
     lines = export_file_stream(spark, folder, max_files_per_trigger)
@@ -284,7 +284,7 @@ def run_csv_ingest(spark: SparkSession, folder: str, table: str, quarantine: str
     """Ingest every export file now in ``folder`` not yet processed; return the loan table."""
     _run(start_csv_ingest(spark, folder, table, quarantine, checkpoint,
                           max_files_per_trigger=max_files_per_trigger))
-    return spark.read.parquet(table).select(*LOADED_COLUMNS)
+    return read_by_file(spark, table, LOADED_SCHEMA)
 
 
 def start_score_applications(spark: SparkSession, folder: str, model, dictionary: DataFrame,
@@ -304,9 +304,9 @@ def start_score_applications(spark: SparkSession, folder: str, model, dictionary
         try:
             records = valid_records(classified)
             scored = score_applications(records, model, fixed)
-            write_by_file(scored, scored_path)
-            write_by_file(scoring_counts(records, scored), counts)
-            write_by_file(quarantined_lines(classified), quarantine)
+            write_by_file(scored, scored_path, classified)
+            write_by_file(scoring_counts(records, scored), counts, classified)
+            write_by_file(quarantined_lines(classified), quarantine, classified)
         finally:
             classified.unpersist()
     lines = export_file_stream(spark, folder, max_files_per_trigger)

@@ -14,6 +14,7 @@ import pytest
 from loanlab.plans import ingest
 from loanlab.schema import EXPORT_COLUMNS, EXPORT_HEADER
 from loanlab.sources.export_csv import classify_lines
+from loanlab.streaming import jobs
 from tests.conftest import data_root
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
@@ -133,3 +134,25 @@ def test_summary_law_and_idempotent_load(spark):
     first = ingest.loan_csv_load(spark, folder, table, quarantine).count()
     again = ingest.loan_csv_load(spark, folder, table, quarantine).count()
     assert first == again == sum(r["valid"] for r in summary)
+
+
+def test_a_corrected_file_replaces_all_its_rows(spark, tmp_path):
+    # Made-up deliveries of two files: first one line is malformed, then none, then no line is valid.
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    bad = GOOD + ",extra"
+    for lines, valid, rejected in (([GOOD, bad], 1, 1), ([GOOD, GOOD], 2, 0), ([bad], 0, 1)):
+        rows = [("a.csv", i + 1, line) for i, line in enumerate([EXPORT_HEADER, *lines])]
+        other = [("b.csv", 1, EXPORT_HEADER), ("b.csv", 2, GOOD), ("b.csv", 3, bad)] if len(lines) == 2 and bad in lines else []
+        ingest.load_lines(spark.createDataFrame(rows + other, "file_name string, line_no int, line string"), table, quarantine)
+        loaded = ingest.read_by_file(spark, table, ingest.LOADED_SCHEMA)
+        kept = ingest.read_by_file(spark, quarantine, ingest.QUARANTINE_SCHEMA)
+        assert (loaded.where("file_name = 'a.csv'").count(), kept.where("file_name = 'a.csv'").count()) == (valid, rejected)
+        assert (loaded.where("file_name = 'b.csv'").count(), kept.where("file_name = 'b.csv'").count()) == (1, 1)
+
+
+def test_stream_without_a_valid_line(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(EXPORT_HEADER + "\n")
+    loaded = jobs.run_csv_ingest(spark, *(str(tmp_path / name) for name in ("in", "table", "quarantine", "checkpoint")))
+    assert loaded.collect() == []
+    assert loaded.columns == ["file_name", "line_no", *(name for name, _ in EXPORT_COLUMNS)]

@@ -90,3 +90,15 @@ def test_skipped_applications_are_counted(spark, tmp_path):
     total = counts.agg(*[F.sum(c).alias(c) for c in counts.columns if c != "file_name"]).first()
     assert total["n_scored"] == scored.count() > 0
     assert total["n_valid"] == total["n_scored"] + total["missing_values"] + total["unseen_labels"]
+
+
+def test_model_comparison(spark):
+    rows = training.model_comparison(spark, folder()).collect()
+    assert {(r["model"], r["feature_set"], r["sampling"]) for r in rows} == {
+        (m, f, s) for m in ("forest", "svm") for f in ("all", "top5") for s in ("none", "undersample", "smote")}
+    assert len(rows) == 12 and len({r["n_test"] for r in rows}) == 1
+    sizes = {s: {r["n_train"] for r in rows if r["sampling"] == s} for s in ("none", "undersample", "smote")}
+    assert all(len(own) == 1 for own in sizes.values())
+    none, under, smote = (sizes[s].pop() for s in ("none", "undersample", "smote"))
+    assert under < none < smote and under % 2 == smote % 2 == 0  # both classes are equal after balancing
+    assert all(r["auc"] >= 0.6 for r in rows if r["model"] == "forest" and r["feature_set"] == "all")
