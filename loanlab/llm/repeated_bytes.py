@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,14 +168,29 @@ def _set_in(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bits[cells >> np.uint64(3)] >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
 
+def _packed(ids: np.ndarray, spans: np.ndarray) -> tuple[bytes, bytes]:
+    """Ids and spans in order as differences, which are small or alike and so compress well."""
+    return np.diff(ids, prepend=0).tobytes(), np.diff(spans, prepend=0).tobytes()
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), np.int64).cumsum() for x in column])
+
+
 def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
-    """Per document with repeated strings: ``doc_id`` and their starts, as ``single`` and ``packed`` spans.
+    """Per document with repeated strings: ``doc_id`` and their starts as ``spans``, in packed lists.
 
     A span is ``size`` times the first start plus the number of starts, which is below ``size``.
     """
     sketch = sketch_anchors(texts, size)
-    schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("doc_id", T.LongType()),
-                           T.StructField("span", T.LongType()), T.StructField("spans", T.BinaryType())])
+    # Hashes are dealt in ranges, several to a partition, so a task compares one range at a time.
+    ranges = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
+    schema = "range int, hashes binary, ids binary, spans binary"
+
+    def rows(own: list[tuple], names: list[str]) -> pa.RecordBatch:
+        kinds = {"range": pa.int32(), "doc_id": pa.int64()}
+        return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.binary())) for n, c in zip(names, zip(*own, strict=True), strict=True)], names=names)
 
     def compared(items: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         hashes, ids, spans = (np.concatenate(x) for x in zip(*items, strict=True))
@@ -182,20 +198,20 @@ def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
         hashes, ids, spans = hashes[order], ids[order], spans[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         # Only the earliest of equal strings has to be compared with other tasks'.
-        for rows in np.array_split(np.flatnonzero(first), first.sum() // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[rows].view(np.int64)), pa.array(ids[rows]), pa.array(spans[rows]),
-                 pa.nulls(len(rows), pa.binary())], names=schema.names)
-        ids, spans = ids[~first], spans[~first]
-        order = np.lexsort((spans, ids))
-        ids, spans = ids[order], spans[order]
-        owners, at = np.unique(ids, return_index=True)
-        if len(owners):
-            # Spread these rows by document: their hash only says where they go.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(owners.astype(np.uint64)).view(np.int64)), pa.array(owners), pa.nulls(len(owners), pa.int64()),
-                 pa.array([x.tobytes() for x in np.split(spans, at[1:])], pa.binary())],
-                names=schema.names)
+        found, at = [], np.searchsorted(hashes[first], edges)
+        for part, own in enumerate(zip(*(np.split(x[first], at) for x in (hashes, ids, spans)), strict=True)):
+            if len(own[0]):
+                order = np.lexsort((own[2], own[1]))
+                found.append((part, own[0][order].tobytes(), *_packed(own[1][order], own[2][order])))
+        order = np.lexsort((spans[~first], ids[~first]))
+        if len(order):
+            ids, spans = ids[~first][order], spans[~first][order]
+            at = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+            # These are known to repeat; they are spread by document.
+            cuts = np.append(0, at[np.searchsorted(at, np.arange(20_000, len(ids), 20_000)).clip(max=len(at) - 1)] if len(at) else [])
+            for own in zip(*(np.split(x, np.unique(cuts.astype(np.int64))[1:]) for x in (ids, spans)), strict=True):
+                found.append((int(mix(own[0][:1].astype(np.uint64))[0] % np.uint64(ranges)), None, *_packed(*own)))
+        yield rows(found, ["range", "hashes", "ids", "spans"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, mixed = _bits(sketch)
@@ -221,10 +237,41 @@ def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
         if held:
             yield from compared(items)
 
-    return (texts.mapInArrow(candidates, schema)
-            .selectExpr("*", "min(struct(doc_id, span)) over (partition by hash, spans is null) as first")
-            .where("spans is not null or struct(doc_id, span) > first")
-            .groupBy("doc_id").agg(F.collect_list("span").alias("single"), F.collect_list("spans").alias("packed")))
+    def repeats(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The spans of one range that do not come first, by document."""
+        table = pa.Table.from_batches(held)
+        known, open_rows = table.filter(pc.is_null(table["hashes"])), table.filter(pc.is_valid(table["hashes"]))
+        parts = [(_unpacked(known["ids"]), _unpacked(known["spans"]))] if len(known) else []
+        if len(open_rows):
+            hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in open_rows["hashes"]])
+            ids, spans = _unpacked(open_rows["ids"]), _unpacked(open_rows["spans"])
+            order = np.lexsort((spans, ids, hashes))
+            again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
+            parts.append((ids[again], spans[again]))
+        ids, spans = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((spans, ids))
+        ids, spans = ids[order], spans[order]
+        if len(ids):
+            at = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+            owners = ids[np.append(0, at)].tolist()
+            yield rows([(owner, np.diff(own, prepend=0).tobytes()) for owner, own in zip(owners, np.split(spans, at), strict=True)], ["doc_id", "spans"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = None, []
+        for batch in batches:
+            numbers = batch["range"].to_numpy()
+            cuts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                if end > start and numbers[start] != own:
+                    if held:
+                        yield from repeats(held)
+                    own, held = numbers[start], []
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield from repeats(held)
+
+    return (texts.mapInArrow(candidates, schema).repartition("range").sortWithinPartitions("range")
+            .mapInArrow(compare, "doc_id long, spans binary").groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
@@ -240,11 +287,10 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, single, packed in zip(batch["text"], batch["single"], batch["packed"], strict=True):
+            for text, packed in zip(batch["text"], batch["spans"], strict=True):
                 text = text.as_py() or b""
-                if single.is_valid:
-                    spans = np.concatenate([single.values.to_numpy(zero_copy_only=False).astype(np.int64),
-                                            *(np.frombuffer(x, np.int64) for x in packed.as_py())])
+                if packed.is_valid:
+                    spans = _unpacked(packed.values)
                     starts, counts = np.divmod(spans, size)
                     edges = (np.bincount(starts, minlength=len(text) + 1)
                              - np.bincount(starts + counts + size - 1, minlength=len(text) + 1))
@@ -257,5 +303,5 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in counts)],
                                              names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    marked = texts.join(repeated_starts(texts, size), "doc_id", "left").select("doc_id", "text", "single", "packed")
+    marked = texts.join(repeated_starts(texts, size), "doc_id", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(cut, schema)
