@@ -1,12 +1,13 @@
 """Remove long byte strings that already start earlier in the corpus.
 
 Every string of ``size`` bytes belongs to the smallest of its 60-byte pieces, its anchor, so equal
-strings have equal anchors. Neighbouring strings with one anchor form a stretch. Where all
-stretches of an anchor are equal, as inside copies, a stretch is compared as a whole; only where
-they differ, at the ends of copied passages, are its strings compared one by one. A sketch of fixed
-size says which anchors need which. Cells shared by chance cause more comparisons, never fewer.
+strings have equal anchors. Neighbouring strings with one anchor form a stretch. Stretches are compared
+as a whole first; only where those of one anchor differ, at the ends of copied passages, are the strings
+of the first of equal ones compared one by one. A sketch of fixed size says which anchors repeat and
+which differ. Cells shared by chance cause more comparisons.
 
-Strings are compared by 64-bit hashes.
+Strings are compared by 64-bit hashes, and the sketch tells an anchor's stretches apart by 31 bits: one
+time in two thousand million it takes two for equal, and then strings that only they share stay.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlab.llm.words import mix
+from loanlab.operators.ordering import checkpoint_frame
 
 GRAM = 60
 #: The sketch: 2^30 cells in 512 slices; two bits a cell (256 MB) go to every task.
@@ -31,7 +33,7 @@ CELL_BITS, SLICE_BITS = 30, 21
 #: Longer texts are read in overlapping parts of this many bytes.
 PART = 1 << 20
 #: Stretches or strings that a task gathers before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(40_961))
 _BYTES = _RANDOM.integers(1, 2**64, 256, np.uint64)
@@ -49,11 +51,11 @@ class Stretches(NamedTuple):
     sums: np.ndarray
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        return mix((self.sums[starts + lengths] - self.sums[starts]) * _POWERS[1][starts] + np.asarray(lengths, np.uint64))
+        return _hashes(self.sums, starts, lengths)
 
 
-def stretches(text: bytes, size: int) -> Stretches:
-    """Split the starts of all ``size``-byte strings of a text part into stretches with one anchor."""
+def _running_sums(text: bytes) -> np.ndarray:
+    """Sums from which the hash of any string inside the text part follows."""
     if not _POWERS:
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             powers = np.full(PART + 1, base, np.uint64)
@@ -62,7 +64,22 @@ def stretches(text: bytes, size: int) -> Stretches:
     raw = np.frombuffer(text, np.uint8)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTES[raw] * _POWERS[0][:len(raw)], out=sums[1:])
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * _POWERS[1][:len(raw) - GRAM + 1])
+    return sums
+
+
+def _hashes(sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    return mix((sums[starts + lengths] - sums[starts]) * _POWERS[1][starts] + np.asarray(lengths, np.uint64))
+
+
+def string_hashes(text: bytes, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size``-byte strings of a text part that begin at ``starts``."""
+    return _hashes(_running_sums(text), starts, size)
+
+
+def stretches(text: bytes, size: int) -> Stretches:
+    """Split the starts of all ``size``-byte strings of a text part into stretches with one anchor."""
+    sums = _running_sums(text)
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * _POWERS[1][:len(text) - GRAM + 1])
     # The place in the lower bits tells equal pieces apart, the first one counts.
     place_bits = np.uint64(PART.bit_length())
     least = (grams >> place_bits << place_bits) | np.arange(len(grams), dtype=np.uint64)
@@ -168,110 +185,146 @@ def _set_in(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bits[cells >> np.uint64(3)] >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
 
-def _packed(ids: np.ndarray, spans: np.ndarray) -> tuple[bytes, bytes]:
-    """Ids and spans in order as differences, which are small or alike and so compress well."""
-    return np.diff(ids, prepend=0).tobytes(), np.diff(spans, prepend=0).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Ordered numbers as differences, which are small or alike and so compress well."""
+    return np.diff(values, prepend=0).tobytes()
 
 
 def _unpacked(column: pa.Array) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), np.int64).cumsum() for x in column])
+    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64).cumsum() for x in column if x.is_valid)])
 
 
-def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
-    """Per document with repeated strings: ``doc_id`` and their starts as ``spans``, in packed lists.
+def _by_document(ids: np.ndarray, spans: np.ndarray) -> list[tuple[int, bytes]]:
+    order = np.lexsort((spans, ids))
+    ids, spans = ids[order], spans[order]
+    at = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+    return [(int(own), _packed(x)) for own, x in zip(ids[np.append(0, at)], np.split(spans, at), strict=True)] if len(ids) else []
 
-    A span is ``size`` times the first start plus the number of starts, which is below ``size``.
-    """
-    sketch = sketch_anchors(texts, size)
-    # Hashes are dealt in ranges, several to a partition, so a task compares one range at a time.
-    ranges = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
-    schema = "range int, hashes binary, ids binary, spans binary"
 
-    def rows(own: list[tuple], names: list[str]) -> pa.RecordBatch:
-        kinds = {"range": pa.int32(), "doc_id": pa.int64()}
-        return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.binary())) for n, c in zip(names, zip(*own, strict=True), strict=True)], names=names)
+class Strings:
+    """Hashed strings that a task gathers; it passes on the first of equal ones, by range of their hashes.
 
-    def compared(items: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, spans = (np.concatenate(x) for x in zip(*items, strict=True))
+    Further ones are repeats already. Each string has a document and a span: twice ``size`` times the
+    first start, plus twice the number of starts, plus 1 if the stretch has to be split when it comes first.
+    """
+
+    NAMES = ("range", "hashes", "ids", "spans")
+
+    def __init__(self, ranges: int):
+        self.edges = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
+        self.items: list[tuple[np.ndarray, ...]] = []
+        self.held = 0
+
+    def add(self, hashes: np.ndarray, doc_id: int, spans: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if len(hashes):
+            self.items.append((hashes, np.full(len(hashes), doc_id, np.int64), spans))
+            self.held += len(hashes)
+            if self.held >= GATHERED:
+                yield from self.rows()
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        if not self.items:
+            return
+        hashes, ids, spans = (np.concatenate(x) for x in zip(*self.items, strict=True))
+        self.items, self.held = [], 0
         order = np.lexsort((spans, ids, hashes))
         hashes, ids, spans = hashes[order], ids[order], spans[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        # Only the earliest of equal strings has to be compared with other tasks'.
-        found, at = [], np.searchsorted(hashes[first], edges)
+        # Repeats are spread by document; their range only says where they go.
+        found = [(int(mix(np.array([own], np.int64).view(np.uint64))[0] % np.uint64(len(self.edges) + 1)), None,
+                  np.array([own]).tobytes(), packed) for own, packed in _by_document(ids[~first], spans[~first])]
+        at = np.searchsorted(hashes[first], self.edges)
         for part, own in enumerate(zip(*(np.split(x[first], at) for x in (hashes, ids, spans)), strict=True)):
             if len(own[0]):
                 order = np.lexsort((own[2], own[1]))
-                found.append((part, own[0][order].tobytes(), *_packed(own[1][order], own[2][order])))
-        order = np.lexsort((spans[~first], ids[~first]))
-        if len(order):
-            ids, spans = ids[~first][order], spans[~first][order]
-            at = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-            # These are known to repeat; they are spread by document.
-            cuts = np.append(0, at[np.searchsorted(at, np.arange(20_000, len(ids), 20_000)).clip(max=len(at) - 1)] if len(at) else [])
-            for own in zip(*(np.split(x, np.unique(cuts.astype(np.int64))[1:]) for x in (ids, spans)), strict=True):
-                found.append((int(mix(own[0][:1].astype(np.uint64))[0] % np.uint64(ranges)), None, *_packed(*own)))
-        yield rows(found, ["range", "hashes", "ids", "spans"])
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, mixed = _bits(sketch)
-        items, held = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                for offset, part in _parts(text.as_py(), size):
-                    found = stretches(part, size)
-                    one, two = _cells(found.anchors)
-                    differ = _set_in(mixed, one) & _set_in(mixed, two)
-                    whole = ~differ & (_set_in(repeated, one) | _set_in(mixed, one)) & (_set_in(repeated, two) | _set_in(mixed, two))
-                    starts, counts = found.starts[whole], found.counts[whole]
-                    own = found.counts[differ]
-                    single = np.repeat(found.starts[differ] - np.cumsum(own) + own, own) + np.arange(own.sum())
-                    if len(starts) + len(single):
-                        hashes = np.concatenate([found.hashes(starts, counts + size - 1), found.hashes(single, size)])
-                        items.append((hashes, np.full(len(hashes), doc_id, np.int64),
-                                      np.concatenate([(starts + offset) * size + counts, (single + offset) * size + 1])))
-                        held += len(hashes)
-                    if held >= GATHERED:
-                        yield from compared(items)
-                        items, held = [], 0
-        if held:
-            yield from compared(items)
-
-    def repeats(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spans of one range that do not come first, by document."""
-        table = pa.Table.from_batches(held)
-        known, open_rows = table.filter(pc.is_null(table["hashes"])), table.filter(pc.is_valid(table["hashes"]))
-        parts = [(_unpacked(known["ids"]), _unpacked(known["spans"]))] if len(known) else []
-        if len(open_rows):
-            hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in open_rows["hashes"]])
-            ids, spans = _unpacked(open_rows["ids"]), _unpacked(open_rows["spans"])
+                found.append((part, own[0][order].tobytes(), _packed(own[1][order]), _packed(own[2][order])))
+        for at in range(0, len(found), 1000):
+            columns = zip(*found[at:at + 1000], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "range" else pa.binary())
+                                              for n, c in zip(self.NAMES, columns, strict=True)], names=self.NAMES)
+
+
+def _compared(strings: DataFrame) -> DataFrame:
+    """Compare the tasks' :class:`Strings`: ``doc_id``, ``spans`` that do not come first, and ``split``, first ones to be split."""
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        known, firsts = rows.filter(pc.is_null(rows["hashes"])), rows.filter(pc.is_valid(rows["hashes"]))
+        found = [(own, packed, None) for own, packed in zip(_unpacked(known["ids"]).tolist(), known["spans"].to_pylist(), strict=True)]
+        if len(firsts):
+            hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in firsts["hashes"]])
+            ids, spans = np.concatenate([_unpacked([x]) for x in firsts["ids"]]), np.concatenate([_unpacked([x]) for x in firsts["spans"]])
             order = np.lexsort((spans, ids, hashes))
-            again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
-            parts.append((ids[again], spans[again]))
-        ids, spans = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((spans, ids))
-        ids, spans = ids[order], spans[order]
-        if len(ids):
-            at = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-            owners = ids[np.append(0, at)].tolist()
-            yield rows([(owner, np.diff(own, prepend=0).tobytes()) for owner, own in zip(owners, np.split(spans, at), strict=True)], ["doc_id", "spans"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes, ids, spans = hashes[order], ids[order], spans[order]
+            first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+            split = first & (spans % 2 == 1)
+            found += [(own, packed, None) for own, packed in _by_document(ids[~first], spans[~first])]
+            found += [(own, None, packed) for own, packed in _by_document(ids[split], spans[split])]
+        columns = zip(*found, strict=True) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                                          names=["doc_id", "spans", "split"])
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, held = None, []
         for batch in batches:
             numbers = batch["range"].to_numpy()
-            cuts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            cuts = np.flatnonzero(np.diff(numbers)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(numbers)], strict=True):
                 if end > start and numbers[start] != own:
                     if held:
-                        yield from repeats(held)
+                        yield compare(pa.Table.from_batches(held))
                     own, held = numbers[start], []
                 held.append(batch.slice(start, end - start))
         if held:
-            yield from repeats(held)
+            yield compare(pa.Table.from_batches(held))
+
+    return (strings.repartition("range").sortWithinPartitions("range").mapInArrow(ranges, "doc_id long, spans binary, split binary")
+            .groupBy("doc_id").agg(F.collect_list("spans").alias("spans"), F.collect_list("split").alias("split")))
+
+
+def _starts_and_counts(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(_unpacked(column) // 2, size)
+
+
+def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
+    """Per document with repeated strings: ``doc_id`` and their starts as ``spans``, in packed lists (see :class:`Strings`)."""
+    sketch = sketch_anchors(texts, size)
+    # Several ranges of hashes go to a partition, so a task compares one range at a time.
+    n = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "range int, hashes binary, ids binary, spans binary"
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, mixed = _bits(sketch)
+        strings = Strings(n)
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                for offset, part in _parts(text.as_py(), size):
+                    found = stretches(part, size)
+                    one, two = _cells(found.anchors)
+                    differ = _set_in(mixed, one) & _set_in(mixed, two)
+                    again = differ | (_set_in(repeated, one) | _set_in(mixed, one)) & (_set_in(repeated, two) | _set_in(mixed, two))
+                    starts, counts = found.starts[again], found.counts[again]
+                    yield from strings.add(found.hashes(starts, counts + size - 1), doc_id,
+                                           2 * ((starts + offset) * size + counts) + differ[again])
+        yield from strings.rows()
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings = Strings(n)
+        for batch in batches:
+            for doc_id, text, split in zip(batch["doc_id"].to_pylist(), batch["text"], batch["split"], strict=True):
+                starts, counts = _starts_and_counts(split.values, size)
+                for offset, part in _parts(text.as_py(), size):
+                    inside = (starts >= offset) & (starts + counts + size - 1 <= offset + len(part))
+                    own = counts[inside]
+                    if len(own):
+                        every = np.repeat(starts[inside] - np.cumsum(own) + own, own) + np.arange(own.sum())
+                        yield from strings.add(string_hashes(part, every - offset, size), doc_id, 2 * (every * size + 1))
+        yield from strings.rows()
 
-    return (texts.mapInArrow(candidates, schema).repartition("range").sortWithinPartitions("range")
-            .mapInArrow(compare, "doc_id long, spans binary").groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+    stretched = checkpoint_frame(_compared(texts.mapInArrow(whole, schema)))
+    split = stretched.where("size(split) > 0").select("doc_id", "split")
+    singles = _compared(texts.join(split, "doc_id").select("doc_id", "text", "split").mapInArrow(single, schema))
+    return (stretched.select("doc_id", "spans").unionByName(singles.select("doc_id", "spans"))
+            .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
@@ -290,8 +343,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             for text, packed in zip(batch["text"], batch["spans"], strict=True):
                 text = text.as_py() or b""
                 if packed.is_valid:
-                    spans = _unpacked(packed.values)
-                    starts, counts = np.divmod(spans, size)
+                    starts, counts = _starts_and_counts(packed.values, size)
                     edges = (np.bincount(starts, minlength=len(text) + 1)
                              - np.bincount(starts + counts + size - 1, minlength=len(text) + 1))
                     removed = np.cumsum(edges[:-1]) > 0
