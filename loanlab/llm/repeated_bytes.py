@@ -1,35 +1,28 @@
 """Remove long byte strings that already start earlier in the corpus.
 
 Every string of ``size`` bytes belongs to the smallest of its 60-byte pieces, its anchor, so equal
-strings have equal anchors. Neighbouring strings with one anchor form a stretch. Stretches are compared
-as a whole first; only where those of one anchor differ, at the ends of copied passages, are the strings
-of the first of equal ones compared one by one. A sketch of fixed size says which anchors repeat and
-which differ. Cells shared by chance cause more comparisons.
+strings have equal anchors. Neighbouring strings with one anchor form a stretch, and all stretches of an
+anchor meet in one task. There they are compared as a whole first. Only where those of one anchor differ,
+at the ends of copied passages, are the strings of the first of equal ones compared one by one.
 
-Strings are compared by 64-bit hashes, and the sketch tells an anchor's stretches apart by 31 bits: one
-time in two thousand million it takes two for equal, and then strings that only they share stay.
+Strings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanlab.llm.words import mix
 from loanlab.operators.ordering import checkpoint_frame
 
 GRAM = 60
-#: The sketch: 2^30 cells in 512 slices; two bits a cell (256 MB) go to every task.
-CELL_BITS, SLICE_BITS = 30, 21
 #: Longer texts are read in overlapping parts of this many bytes.
 PART = 1 << 20
 #: Stretches or strings that a task gathers before it passes them on.
@@ -38,7 +31,6 @@ GATHERED = 1_000_000
 _RANDOM = np.random.Generator(np.random.PCG64(40_961))
 _BYTES = _RANDOM.integers(1, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse
-_SHARED: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 _POWERS: list[np.ndarray] = []
 
 
@@ -98,100 +90,17 @@ def _parts(text: bytes | None, size: int) -> Iterator[tuple[int, bytes]]:
         yield at, text[at:at + PART]
 
 
-def _cells(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An anchor's two cells."""
-    return anchors >> np.uint64(64 - CELL_BITS), anchors & np.uint64((1 << CELL_BITS) - 1)
-
-
-def sketch_anchors(texts: DataFrame, size: int) -> Broadcast:
-    """Bits per cell, by slice: whether a stretch repeats, and whether different stretches meet."""
-
-    def packed(anchors: list[np.ndarray], contexts: list[np.ndarray]) -> pa.RecordBatch:
-        own, marks = np.concatenate(anchors), np.concatenate(contexts) >> np.uint64(33)
-        # cell, 31 bits of the stretch's hash, and whether this task saw it twice
-        keys = np.sort(np.concatenate([cell << np.uint64(32) | marks << np.uint64(1) for cell in _cells(own)]))
-        first = np.concatenate([[True], keys[1:] != keys[:-1]])
-        at = np.flatnonzero(first)
-        keys = keys[at] | (np.diff(np.append(at, len(keys))) > 1).astype(np.uint64)
-        cells = keys >> np.uint64(32)
-        keys = keys[np.concatenate([[True, True], cells[2:] != cells[:-2]])[:len(keys)]]  # two tell that they differ
-        ends = np.searchsorted(keys, np.arange(1, 1 << (CELL_BITS - SLICE_BITS), dtype=np.uint64) << np.uint64(32 + SLICE_BITS))
-        slices = [(k, x.tobytes()) for k, x in enumerate(np.split(keys, ends)) if len(x)]
-        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in slices], pa.int32()),
-                                           pa.array([x for _, x in slices], pa.binary())], names=["slice", "cells"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, contexts, held = [], [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                for _, part in _parts(text.as_py(), size):
-                    found = stretches(part, size)
-                    anchors.append(found.anchors)
-                    contexts.append(found.hashes(found.starts, found.counts + size - 1))
-                    held += len(found.anchors)
-                    if held >= GATHERED:
-                        yield packed(anchors, contexts)
-                        anchors, contexts, held = [], [], 0
-        if held:
-            yield packed(anchors, contexts)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, cells = None, 1 << SLICE_BITS
-        marks, seen, repeated, mixed = np.zeros(cells, np.uint32), *(np.zeros(cells, bool) for _ in range(3))
-
-        def done() -> pa.RecordBatch:
-            bits = np.packbits(repeated).tobytes() + np.packbits(mixed).tobytes()
-            return pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([zlib.compress(bits, 1)], pa.binary())],
-                                              names=["slice", "cells"])
-
-        for batch in batches:
-            for part, keys in zip(batch["slice"].to_pylist(), batch["cells"], strict=True):
-                if part != own:
-                    if own is not None:
-                        yield done()
-                    own = part
-                    seen[:] = repeated[:] = mixed[:] = False
-                keys = np.frombuffer(keys.as_py(), np.uint64)
-                at = (keys >> np.uint64(32)).astype(np.int64) & (cells - 1)
-                twice, mark = (keys & np.uint64(1)).astype(bool), keys.astype(np.uint32) >> np.uint32(1)
-                second = np.concatenate([[False], at[1:] == at[:-1]])
-                mixed[at[second]] = True
-                at, mark, twice = at[~second], mark[~second], twice[~second]
-                known, same = seen[at], marks[at] == mark
-                repeated[at[twice | (known & same)]] = True
-                mixed[at[known & ~same]] = True
-                marks[at[~known]] = mark[~known]
-                seen[at] = True
-        if own is not None:
-            yield done()
-
-    schema = "slice int, cells binary"
-    merged = texts.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(add, schema)
-    return texts.sparkSession.sparkContext.broadcast({r["slice"]: bytes(r["cells"]) for r in merged.collect()})
-
-
-def _bits(sketch: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    key = id(sketch.value)
-    if key not in _SHARED:
-        _SHARED.clear()
-        both = np.zeros((2, 1 << (CELL_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
-        for part, packed in sketch.value.items():
-            both[:, part] = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(2, -1)
-        _SHARED[key] = both[0].ravel(), both[1].ravel()
-    return _SHARED[key]
-
-
-def _set_in(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return (bits[cells >> np.uint64(3)] >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-
-
 def _packed(values: np.ndarray) -> bytes:
     """Ordered numbers as differences, which are small or alike and so compress well."""
     return np.diff(values, prepend=0).tobytes()
 
 
 def _unpacked(column: pa.Array) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64).cumsum() for x in column if x.is_valid)])
+    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64).cumsum() for x in column)])
+
+
+def _numbers(column: pa.Array, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column if x.is_valid)])
 
 
 def _by_document(ids: np.ndarray, spans: np.ndarray) -> list[tuple[int, bytes]]:
@@ -202,22 +111,24 @@ def _by_document(ids: np.ndarray, spans: np.ndarray) -> list[tuple[int, bytes]]:
 
 
 class Strings:
-    """Hashed strings that a task gathers; it passes on the first of equal ones, by range of their hashes.
+    """Hashed strings that a task gathers; it passes on the first of equal ones, by range of their keys.
 
-    Further ones are repeats already. Each string has a document and a span: twice ``size`` times the
-    first start, plus twice the number of starts, plus 1 if the stretch has to be split when it comes first.
+    Further ones are repeats already. Strings of one key meet in one task; it is the hash itself unless
+    another is given. Each string has a document and a span: ``size`` times the first start plus the
+    number of starts, which is below ``size``.
     """
 
-    NAMES = ("range", "hashes", "ids", "spans")
+    NAMES = ("range", "hashes", "keys", "ids", "spans")
+    SCHEMA = "range int, hashes binary, keys binary, ids binary, spans binary"
 
     def __init__(self, ranges: int):
         self.edges = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
         self.items: list[tuple[np.ndarray, ...]] = []
         self.held = 0
 
-    def add(self, hashes: np.ndarray, doc_id: int, spans: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def add(self, hashes: np.ndarray, keys: np.ndarray, doc_id: int, spans: np.ndarray) -> Iterator[pa.RecordBatch]:
         if len(hashes):
-            self.items.append((hashes, np.full(len(hashes), doc_id, np.int64), spans))
+            self.items.append((hashes, keys, np.full(len(hashes), doc_id, np.int64), spans))
             self.held += len(hashes)
             if self.held >= GATHERED:
                 yield from self.rows()
@@ -225,19 +136,24 @@ class Strings:
     def rows(self) -> Iterator[pa.RecordBatch]:
         if not self.items:
             return
-        hashes, ids, spans = (np.concatenate(x) for x in zip(*self.items, strict=True))
+        hashes, keys, ids, spans = (np.concatenate(x) for x in zip(*self.items, strict=True))
         self.items, self.held = [], 0
         order = np.lexsort((spans, ids, hashes))
-        hashes, ids, spans = hashes[order], ids[order], spans[order]
-        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        first = np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]]])
         # Repeats are spread by document; their range only says where they go.
-        found = [(int(mix(np.array([own], np.int64).view(np.uint64))[0] % np.uint64(len(self.edges) + 1)), None,
-                  np.array([own]).tobytes(), packed) for own, packed in _by_document(ids[~first], spans[~first])]
-        at = np.searchsorted(hashes[first], self.edges)
-        for part, own in enumerate(zip(*(np.split(x[first], at) for x in (hashes, ids, spans)), strict=True)):
-            if len(own[0]):
-                order = np.lexsort((own[2], own[1]))
-                found.append((part, own[0][order].tobytes(), _packed(own[1][order]), _packed(own[2][order])))
+        again = order[~first]
+        found = [(int(mix(np.array([own], np.int64).view(np.uint64))[0] % np.uint64(len(self.edges) + 1)), None, None,
+                  np.array([own]).tobytes(), packed) for own, packed in _by_document(ids[again], spans[again])]
+        first = np.sort(order[first])  # as they came, by document and start
+        part = np.searchsorted(self.edges, keys[first], "right").astype(np.int32)
+        first = first[np.argsort(part, kind="stable")]
+        own_keys = not np.array_equal(keys, hashes)
+        at = np.append(0, np.cumsum(np.bincount(part, minlength=len(self.edges) + 1))).tolist()
+        for number, (start, end) in enumerate(zip(at[:-1], at[1:], strict=True)):
+            if end > start:
+                own = first[start:end]
+                found.append((number, hashes[own].tobytes(), keys[own].astype(np.uint32).tobytes() if own_keys else None,
+                              _packed(ids[own]), _packed(spans[own])))
         for at in range(0, len(found), 1000):
             columns = zip(*found[at:at + 1000], strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "range" else pa.binary())
@@ -245,20 +161,23 @@ class Strings:
 
 
 def _compared(strings: DataFrame) -> DataFrame:
-    """Compare the tasks' :class:`Strings`: ``doc_id``, ``spans`` that do not come first, and ``split``, first ones to be split."""
+    """Compare the tasks' :class:`Strings`: ``doc_id``, ``spans`` that do not come first, and ``split``, first
+    ones that share their key with different ones."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         known, firsts = rows.filter(pc.is_null(rows["hashes"])), rows.filter(pc.is_valid(rows["hashes"]))
-        found = [(own, packed, None) for own, packed in zip(_unpacked(known["ids"]).tolist(), known["spans"].to_pylist(), strict=True)]
+        found = [(own, packed, None) for own, packed in zip(_numbers(known["ids"], np.int64).tolist(), known["spans"].to_pylist(), strict=True)]
         if len(firsts):
-            hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in firsts["hashes"]])
-            ids, spans = np.concatenate([_unpacked([x]) for x in firsts["ids"]]), np.concatenate([_unpacked([x]) for x in firsts["spans"]])
+            hashes, keys = _numbers(firsts["hashes"], np.uint64), _numbers(firsts["keys"], np.uint32)
+            ids, spans = _unpacked(firsts["ids"]), _unpacked(firsts["spans"])
             order = np.lexsort((spans, ids, hashes))
-            hashes, ids, spans = hashes[order], ids[order], spans[order]
-            first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-            split = first & (spans % 2 == 1)
-            found += [(own, packed, None) for own, packed in _by_document(ids[~first], spans[~first])]
-            found += [(own, None, packed) for own, packed in _by_document(ids[split], spans[split])]
+            first = np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]]])
+            again, first = order[~first], order[first]
+            found += [(own, packed, None) for own, packed in _by_document(ids[again], spans[again])]
+            if len(keys):
+                _, place, n = np.unique(keys[first], return_inverse=True, return_counts=True)
+                split = first[n[place] > 1]
+                found += [(own, None, packed) for own, packed in _by_document(ids[split], spans[split])]
         columns = zip(*found, strict=True) if found else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
                                           names=["doc_id", "spans", "split"])
@@ -281,48 +200,41 @@ def _compared(strings: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans"), F.collect_list("split").alias("split")))
 
 
-def _starts_and_counts(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(_unpacked(column) // 2, size)
-
-
 def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
     """Per document with repeated strings: ``doc_id`` and their starts as ``spans``, in packed lists (see :class:`Strings`)."""
-    sketch = sketch_anchors(texts, size)
-    # Several ranges of hashes go to a partition, so a task compares one range at a time.
+    # Several ranges of keys go to a partition, so a task compares one range at a time.
     n = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "range int, hashes binary, ids binary, spans binary"
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, mixed = _bits(sketch)
         strings = Strings(n)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                for offset, part in _parts(text.as_py(), size):
+                for offset, part in _parts(text.as_py(), size) if doc_id is not None else ():
                     found = stretches(part, size)
-                    one, two = _cells(found.anchors)
-                    differ = _set_in(mixed, one) & _set_in(mixed, two)
-                    again = differ | (_set_in(repeated, one) | _set_in(mixed, one)) & (_set_in(repeated, two) | _set_in(mixed, two))
-                    starts, counts = found.starts[again], found.counts[again]
-                    yield from strings.add(found.hashes(starts, counts + size - 1), doc_id,
-                                           2 * ((starts + offset) * size + counts) + differ[again])
+                    yield from strings.add(found.hashes(found.starts, found.counts + size - 1), found.anchors, doc_id,
+                                           (found.starts + offset) * size + found.counts)
         yield from strings.rows()
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = Strings(n)
         for batch in batches:
             for doc_id, text, split in zip(batch["doc_id"].to_pylist(), batch["text"], batch["split"], strict=True):
-                starts, counts = _starts_and_counts(split.values, size)
+                if not split.is_valid or not len(split.values):
+                    continue
+                starts, counts = np.divmod(np.sort(_unpacked(split.values)), size)
                 for offset, part in _parts(text.as_py(), size):
                     inside = (starts >= offset) & (starts + counts + size - 1 <= offset + len(part))
                     own = counts[inside]
                     if len(own):
                         every = np.repeat(starts[inside] - np.cumsum(own) + own, own) + np.arange(own.sum())
-                        yield from strings.add(string_hashes(part, every - offset, size), doc_id, 2 * (every * size + 1))
+                        hashes = string_hashes(part, every - offset, size)
+                        yield from strings.add(hashes, hashes, doc_id, every * size + 1)
         yield from strings.rows()
 
-    stretched = checkpoint_frame(_compared(texts.mapInArrow(whole, schema)))
-    split = stretched.where("size(split) > 0").select("doc_id", "split")
-    singles = _compared(texts.join(split, "doc_id").select("doc_id", "text", "split").mapInArrow(single, schema))
+    stretched = checkpoint_frame(_compared(texts.mapInArrow(whole, Strings.SCHEMA)))
+    # A left join, as in the last step, so that both share one shuffle of the texts.
+    split = texts.join(stretched.select("doc_id", "split"), "doc_id", "left").select("doc_id", "text", "split")
+    singles = _compared(split.mapInArrow(single, Strings.SCHEMA))
     return (stretched.select("doc_id", "spans").unionByName(singles.select("doc_id", "spans"))
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
@@ -331,7 +243,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     """Remove each byte covered by a ``size``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id`` (unique integers) or further left in the same
-    one. Texts count as UTF-8; a null text is empty. Returns ``doc_id``, ``kept`` (binary, as a cut can
+    one. Texts count as UTF-8; a null text is empty, and a text without a ``doc_id`` is kept whole. Returns ``doc_id``, ``kept`` (binary, as a cut can
     fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``, the runs of removed bytes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -342,8 +254,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             rows = []
             for text, packed in zip(batch["text"], batch["spans"], strict=True):
                 text = text.as_py() or b""
-                if packed.is_valid:
-                    starts, counts = _starts_and_counts(packed.values, size)
+                if packed.is_valid and len(packed.values):
+                    starts, counts = np.divmod(_unpacked(packed.values), size)
                     edges = (np.bincount(starts, minlength=len(text) + 1)
                              - np.bincount(starts + counts + size - 1, minlength=len(text) + 1))
                     removed = np.cumsum(edges[:-1]) > 0

@@ -86,6 +86,12 @@ def test_repeated_bytes(spark):
     assert found == expected
 
 
+def test_repeated_bytes_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c " * 50), (None, "a b c " * 50), (2, "a b c " * 50)], "doc_id int, text string")
+    found = sorted((str(r["doc_id"]), r["n_removed"]) for r in remove_repeated_bytes(docs).collect())
+    assert found == [("1", 294), ("2", 300), ("None", 0)]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated, remove_repeated_bytes])
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
