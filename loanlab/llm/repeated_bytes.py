@@ -27,8 +27,6 @@ GRAM = 60
 PART = 1 << 20
 #: Stretches or strings that a task gathers before it passes them on.
 GATHERED = 500_000
-#: Bytes of text for which there is a range of keys.
-RANGE_BYTES = 4_000_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(40_961))
 _BYTES = _RANDOM.integers(1, 2**64, 256, np.uint64)
@@ -204,9 +202,7 @@ def _compared(strings: DataFrame) -> DataFrame:
 
 def repeated_starts(texts: DataFrame, size: int) -> DataFrame:
     """Per document with repeated strings: ``doc_id`` and their starts as ``spans``, in packed lists (see :class:`Strings`)."""
-    # Ranges of keys grow in number with the texts, up to several for a partition: a task compares one at a time.
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = min(8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // RANGE_BYTES + 1)
+    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # one range of keys for each partition
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = Strings(n)
