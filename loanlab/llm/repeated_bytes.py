@@ -196,7 +196,9 @@ def _compared(strings: DataFrame) -> DataFrame:
         if held:
             yield compare(pa.Table.from_batches(held))
 
-    return (strings.repartition("range").sortWithinPartitions("range").mapInArrow(ranges, "doc_id long, spans binary, split binary")
+    # A given number of partitions is kept as it is; joined ones could be too large for a task.
+    n = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (strings.repartition(n, "range").sortWithinPartitions("range").mapInArrow(ranges, "doc_id long, spans binary, split binary")
             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans"), F.collect_list("split").alias("split")))
 
 
