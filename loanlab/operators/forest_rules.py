@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 RULES_SCHEMA = ("tree int, node int, depth int, feature string, threshold double, left_labels array<string>, "
                 "left_node int, right_node int, p_default double")
 
 
+def saved_nodes(spark: SparkSession, model: RandomForestClassificationModel, model_dir: str) -> list[Row]:
+    """The nodes of ``model`` by tree and number, parents first, as saved to the new folder ``model_dir``.
+
+    They are as many as the model has, which the driver holds anyway.
+    """
+    model.save(model_dir)
+    return spark.read.parquet(f"{model_dir}/data").select("treeID", "nodeData.*").orderBy("treeID", "id").collect()
+
+
 def forest_rules(spark: SparkSession, model: RandomForestClassificationModel, model_dir: str, features: Sequence[str],
                  labels: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per node of ``model``, which is saved to the new folder ``model_dir`` and read from there.
@@ -20,11 +29,9 @@ def forest_rules(spark: SparkSession, model: RandomForestClassificationModel, mo
     ``left_node``, all others to ``right_node``. Trees count from 1, nodes from 0, the root. The table is as
     large as the model, which the driver holds anyway.
     """
-    model.save(model_dir)
-    saved = spark.read.parquet(f"{model_dir}/data").select("treeID", "nodeData.*").orderBy("treeID", "id")
     depths: dict[tuple[int, int], int] = {}
     rows = []
-    for node in saved.collect():  # parents come before their children
+    for node in saved_nodes(spark, model, model_dir):
         tree, own = node["treeID"], node["id"]
         depth = depths.pop((tree, own), 0)
         stats = node["impurityStats"]

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from loanlab.functions.columns import run_score, total_money
 from loanlab.operators import metrics
+from loanlab.operators.calibration import calibrated_scores
 from loanlab.operators.dedup import deduplicate
-from loanlab.operators.filters import equality_filter
+from loanlab.operators.filters import drop_incomplete, equality_filter
+from loanlab.plans.analysis import COMPLETE_LOAN_ROWS_SQL
+from loanlab.plans.features import MODEL_INPUTS
+from loanlab.schema import LABEL
 from loanlab.sources.tables import holdout_scores, loan_records
 
 RUN = ["run_name"]
@@ -103,6 +107,16 @@ def holdout_money_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_amounts(_scored(spark, data_dir), deduplicate(loans, "loan_id"))
 
 
+def calibrated_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default probability that each score of a run stands for among complete loans.
+
+    Forests fitted on resampled loans overstate the risk, and the SVM gives margins only.
+    """
+    complete = drop_incomplete(loan_records(spark, data_dir), MODEL_INPUTS)
+    share = complete.agg(F.avg((F.col(LABEL) == 1).cast("int")))
+    return calibrated_scores(_scored(spark, data_dir), share, "run_name")
+
+
 def svm_true_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows of the SVM run that are true positives, kept by an equality filter."""
     rows = holdout_scores(spark, data_dir).select("run_name", "loan_id", "is_default", "prediction")
@@ -195,3 +209,19 @@ SELECT run_name, o.outcome, CAST(count(*) FILTER (WHERE s.outcome = o.outcome) A
   coalesce(sum(due) FILTER (WHERE s.outcome = o.outcome AND NOT isnan(due)), 0) AS interest_due
 FROM s, (VALUES ('tp'), ('fp'), ('fn'), ('tn')) AS o(outcome) GROUP BY run_name, o.outcome
 """
+
+# The mean of the scores from a to b, its least value over all b from i on, and the highest of those over all a up to i.
+CALIBRATED_DEFAULT_PROBABILITY_SQL = f"""
+WITH share AS (SELECT avg(is_default) AS d FROM ({COMPLETE_LOAN_ROWS_SQL})),
+s AS (SELECT run_name, CAST(score AS DOUBLE) AS score, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+      FROM {_SCORED_SQL} WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY run_name, score),
+c AS (SELECT *, sum(pos) OVER upto AS hits, sum(n - pos) OVER upto AS misses, row_number() OVER upto AS i
+      FROM s WINDOW upto AS (PARTITION BY run_name ORDER BY score)),
+t AS (SELECT run_name, any_value(d) / nullif(sum(pos), 0) AS per_hit, (1 - any_value(d)) / nullif(sum(n - pos), 0) AS per_miss
+      FROM s, share GROUP BY run_name),
+spans AS (SELECT run_name, a.i AS a, b.i AS b, (b.hits - a.hits + a.pos) * per_hit AS hit,
+                 (b.misses - a.misses + a.n - a.pos) * per_miss AS miss
+          FROM c AS a JOIN c AS b USING (run_name) JOIN t USING (run_name) WHERE a.i <= b.i),
+least AS (SELECT run_name, b AS i, min(hit / (hit + miss)) OVER (PARTITION BY run_name, a ORDER BY b DESC) AS mean FROM spans)
+SELECT run_name, score, n, max(mean) AS probability FROM least JOIN c USING (run_name, i) GROUP BY run_name, score, n
+"""

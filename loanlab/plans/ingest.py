@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from loanlab.operators.drift import drift
 from loanlab.operators.filters import drop_incomplete
+from loanlab.operators.forest_reasons import with_reasons
 from loanlab.plans.features import MODEL_INPUTS, SEED, category_sizes, coded, with_features
 from loanlab.operators.encoding import category_dictionary as fit_dictionary
 from loanlab.operators import models
 from loanlab.plans.training import FOREST, _fit_forest, _fit_once, _key
-from loanlab.schema import CATEGORY_COLUMNS, EXPORT_COLUMNS, LABEL, NUMERIC_FEATURES
+from loanlab.schema import CATEGORY_COLUMNS, EXPORT_COLUMNS, FEATURE_COLUMNS, LABEL, NUMERIC_FEATURES
 from loanlab.session import fresh_output
 from loanlab.sources.export_csv import classify_lines, load_summary, quarantined_lines, valid_records
 from loanlab.sources.tables import loan_csv_lines, loan_records
@@ -90,13 +91,17 @@ def full_table_forest(spark: SparkSession, data_dir: str, seed: int = SEED):
     return _fit_once(_key(spark, data_dir, seed, "forest", "all-rows", FOREST["num_trees"]), fit), dictionary
 
 
+def application_vectors(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Loaded records complete in the model inputs whose category labels all occur in ``dictionary``,
+    with their ``features``."""
+    complete = drop_incomplete(records, [c for c in MODEL_INPUTS if c != LABEL])
+    return with_features(coded(complete, dictionary))
+
+
 def score_applications(records: DataFrame, model, dictionary: DataFrame) -> DataFrame:
-    """``file_name, line_no, loan_id, score, prediction`` for loaded records complete in the
-    model inputs whose category labels all occur in ``dictionary``."""
-    inputs = [c for c in MODEL_INPUTS if c != LABEL]
-    complete = drop_incomplete(records, inputs)
-    featured = with_features(coded(complete, dictionary))
-    scored = models.forest_scores(model, featured, ["file_name", "line_no", "loan_id"])
+    """``file_name, line_no, loan_id, score, prediction`` for the records that have
+    :func:`application_vectors`."""
+    scored = models.forest_scores(model, application_vectors(records, dictionary), ["file_name", "line_no", "loan_id"])
     return scored.select("file_name", "line_no", "loan_id", "score", "prediction")
 
 
@@ -124,6 +129,21 @@ def score_new_applications(spark: SparkSession, data_dir: str, seed: int = SEED,
     return scored
 
 
+def application_score_reasons(spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """The scores of :func:`score_new_applications` with what each feature added to them or took away.
+
+    The new folder ``out_dir`` gets the saved forest (``forest``) and the numbers of scored and skipped
+    records of every export file (``counts``).
+    """
+    out = out_dir or fresh_output(spark, "score_reasons")
+    model, dictionary = full_table_forest(spark, data_dir, seed)
+    records = valid_records(classify_lines(loan_csv_lines(spark, data_dir)))
+    scored = models.forest_scores(model, application_vectors(records, dictionary), ["file_name", "line_no", "loan_id", "features"])
+    scoring_counts(records, scored).write.parquet(f"{out}/counts")
+    names = [name.removesuffix("_index") for name in FEATURE_COLUMNS]
+    return with_reasons(scored.drop("prediction"), model, f"{out}/forest", names)
+
+
 def application_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature of the export files has moved from the loan table, before scoring them."""
     records = valid_records(classify_lines(loan_csv_lines(spark, data_dir)))
