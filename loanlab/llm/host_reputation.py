@@ -19,10 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.operators.ordering import checkpoint_frame
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Suffixes of two labels under which names are registered; others have one label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+# Labels under which countries register names, as in co.uk; other suffixes have one label.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "ne", "net", "or", "org")
+ADDRESS = r"^([0-9]+(\.[0-9]+){3}|\[.*)$"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -48,15 +51,24 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return fitting
 
 
+def without_port(host: Column) -> Column:
+    return F.regexp_replace(host, ":[0-9]*$", "")
+
+
+def _suffix_labels(host: Column) -> Column:
+    return F.when(host.rlike(rf"(^|\.)({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$"), 2).otherwise(1)
+
+
 def registered_domain(host: Column) -> Column:
-    """The suffix and the one label before it."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    """The suffix and the one label before it; an IP address is a domain of its own."""
+    name = F.when(_suffix_labels(host) == 2, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    return F.when(host.rlike(ADDRESS), host).otherwise(name)
 
 
 def suffix(host: Column) -> Column:
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    """What names are registered under; an IP address stands alone."""
+    labels = F.when(_suffix_labels(host) == 2, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
+    return F.when(host.rlike(ADDRESS), host).otherwise(labels)
 
 
 def _strength(groups: DataFrame, by: list[str]) -> DataFrame:
@@ -81,13 +93,14 @@ def _strength(groups: DataFrame, by: list[str]) -> DataFrame:
 
 def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """Reputation of hosts, domains and suffixes from ``outcomes`` (``host``, boolean ``good``; null outcomes are ignored).
+    Ports of one host are not told apart.
 
     Returns ``level`` (``host``, ``domain`` or ``suffix``), its name in ``host``, ``n_labelled``, ``rate``
     (posterior mean of the share of good pages) and its bounds ``rate_low`` and ``rate_high``, ``z`` posterior
     deviations away. The row of a domain or suffix is what to expect of a host below it without labelled pages.
     """
     hosts = (outcomes.where(F.col("good").isNotNull() & (F.col("host") != ""))
-             .groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
+             .groupBy(without_port(F.col("host")).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
              .withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -128,11 +141,14 @@ def filter_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[s
     host, path = url_parts(F.col("url"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    names = {"host": F.col("host"), "domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}
+    judged = judged.withColumn("site", without_port(F.col("host")))
+    # Each site is judged once, however many pages it has.
+    sites, reputation = judged.select("site").distinct(), checkpoint_frame(reputation)
+    names = {"host": F.col("site"), "domain": registered_domain(F.col("site")), "suffix": suffix(F.col("site"))}
     for level, name in names.items():
         known = reputation.where(F.col("level") == level).select(F.col("host").alias("_name"), F.struct("rate", "rate_high").alias(f"_{level}"))
-        judged = judged.join(known, name == F.col("_name"), "left").drop("_name")
-    judged = judged.withColumn("nearest", F.coalesce(*(f"_{level}" for level in names)))
+        sites = sites.join(known, name == F.col("_name"), "left").drop("_name")
+    judged = judged.join(sites.select("site", F.coalesce(*(f"_{level}" for level in names)).alias("nearest")), "site", "left")
     verdict = F.when(F.col("nearest.rate_high") < min_rate, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

@@ -8,24 +8,25 @@ where longer ones are unknown.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: A word, for fitting and prediction alike: letters with their combining marks.
+WORD = r"[\p{L}\p{M}]+"
 LONGEST = 5
 
 
 class LanguageModel:
     """Log frequencies by language; ``languages`` gives their order."""
 
-    def __init__(self, languages: list[str], words: dict[str, list[float]], grams: dict[str, list[float]]):
+    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
         self.languages = languages
         self.grams = {gram: k for k, gram in enumerate(grams, 1)}
         self.gram_logs = np.concatenate([np.zeros((1, len(languages))), self._logs(grams)])
@@ -33,7 +34,7 @@ class LanguageModel:
         self.known = {word: k for k, word in enumerate(words)}
         self.logs = self._logs(words)
 
-    def _logs(self, table: dict[str, list[float]]) -> np.ndarray:
+    def _logs(self, table: dict[str, np.ndarray]) -> np.ndarray:
         counts = np.array(list(table.values()), float).reshape(len(table), len(self.languages)) + 0.1
         return np.log(counts / counts.sum(axis=0))
 
@@ -59,7 +60,7 @@ class LanguageModel:
         if len(self.known) > self.fixed + 400_000:  # forget the unknown words met so far
             self.known = dict(islice(self.known.items(), self.fixed))
             self.logs = self.logs[:self.fixed]
-        words = [LETTERS.findall((text or "").lower()) for text in texts]
+        words = [regex.findall(WORD, (text or "").lower()) for text in texts]
         new = list({word for own in words for word in own if word not in self.known})
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
@@ -76,13 +77,11 @@ class LanguageModel:
         return found
 
 
-def fit_languages(labelled: DataFrame, docs_per_language: int = 4000, most_words: int = 50_000,
-                  most_grams: int = 100_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
     """Fit a model on ``labelled`` (``text``, ``lang``; rows with a null are ignored).
 
-    About ``docs_per_language`` texts of each language are used, picked by a hash of the text; of
-    their words and n-grams, the most frequent ones are kept. These three bounds keep the model
-    small enough for every task, whatever the size of the input.
+    About ``docs_per_language`` texts of each language are used, picked by a hash of the text. All their words
+    and n-grams are kept, so this bound keeps the model small enough for every task, whatever the size of the input.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -92,7 +91,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 4000, most_words
     share = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (lang, docs_per_language / sizes[lang]))),
                          F.col("lang"))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = (picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("item"))
+    words = (picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("item"))
              .groupBy("lang", "item").agg(F.count("*").alias("n")).persist())
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     grams = words.select("lang", "n", F.explode(F.flatten(F.transform(
@@ -100,13 +99,12 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 4000, most_words
             F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - size + 1)),
             lambda at: F.substring(padded, at, size))))).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
-    def most_frequent(counts: DataFrame, most: int) -> dict[str, list[float]]:
-        by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}")
-                       for k, lang in enumerate(languages)]
-        rows = counts.groupBy("item").agg(F.sum("n").alias("n"), *by_language).orderBy(F.desc("n"), "item").limit(most)
-        return {r[0]: list(r[2:]) for r in rows.collect()}
+    def frequencies(counts: DataFrame) -> dict[str, np.ndarray]:
+        by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]
+        items, *columns = counts.groupBy("item").agg(*by_language).toArrow().columns
+        return dict(zip(items.to_pylist(), np.column_stack([c.to_numpy() for c in columns]), strict=True))
 
-    model = LanguageModel(languages, most_frequent(words, most_words), most_frequent(grams, most_grams))
+    model = LanguageModel(languages, frequencies(words), frequencies(grams))
     words.unpersist()
     return model
 

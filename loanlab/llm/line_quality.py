@@ -93,8 +93,8 @@ def line_passes(line: Column) -> Column:
 
 
 def judge_lines(docs: DataFrame, text: str = "text", max_lost_share: float = 0.5,
-                min_words: int = 10, max_repeat_pct: int = 20) -> DataFrame:
-    """Add the struct ``quality`` to every document; other columns stay as they are.
+                min_words: int = 10, max_repeat_pct: int = 20, result: str = "quality") -> DataFrame:
+    """Add the struct ``result`` to every document, in place of a column of that name; others stay as they are.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed``, ``lost_chars`` (characters of removed lines but notices), ``kept`` and
@@ -107,7 +107,7 @@ def judge_lines(docs: DataFrame, text: str = "text", max_lost_share: float = 0.5
     own = {name: f"_quality_{name}" for name in names}
     words, lines, phrases, content, hashes, good, repeated, n_words, content_chars, lost_chars = (
         F.col(c) for c in own.values())
-    judged = computed_once(docs, {
+    judged = computed_once(docs.drop(result), {
         own["words"]: F.regexp_extract_all(source, F.lit(WORD), F.lit(0)),
         own["lines"]: F.filter(F.split(source, "\n"), lambda x: x.rlike(WORD)),
         # most texts hold no such phrase at all, so their lines needn't be searched one by one
@@ -123,7 +123,7 @@ def judge_lines(docs: DataFrame, text: str = "text", max_lost_share: float = 0.5
         own["good"]: F.filter(content, lambda x: ~(phrases & mentions(F.lower(x), BOILERPLATE)) & line_passes(x))})
     judged = computed_once(judged, {own["lost_chars"]: content_chars - total_length(good)})
     failed = (n_words < min_words) | (repeated * 100 > n_words * max_repeat_pct)
-    return computed_once(judged, {"quality": F.struct(
+    return computed_once(judged, {result: F.struct(
         n_words.alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(source, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlab.llm.components import connected_components
+from loanlab.llm.document_ids import with_unique_ids
 from loanlab.llm.words import mix, shingle_set
 from loanlab.session import checkpoint_dir
 
@@ -141,12 +142,14 @@ def _rare_pairs(docs: DataFrame, least_pct: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, least_pct: int = 75) -> DataFrame:
-    """Group the documents of ``docs`` (unique ``doc_id``, ``text``) by similarity.
+    """Group the documents of ``docs`` (integer ``doc_id``, ``text``) by similarity.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest document that
-    links lead to, itself included) and ``kept`` (whether it is that document).
+    links lead to, itself included) and ``kept`` (whether it is that document). Rows delivered repeatedly are
+    one document; documents without an id of their own get the one that :func:`with_unique_ids` gives them.
     """
     checkpoint_dir(docs.sparkSession)
+    docs = with_unique_ids(docs.select("doc_id", "text"))
     sketches = sketch_documents(docs).checkpoint()
     classes = sketches.where("set_key is not null").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     distinct = sketches.join(classes.select("doc_id"), "doc_id")

@@ -111,6 +111,7 @@ def _shared_bits(sketch: Broadcast) -> np.ndarray:
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """Per document with repeated windows: ``doc_id`` and their hashes, ``single`` and ``packed``."""
+    docs = docs.where("doc_id is not null")
     sketch = count_windows(docs, size)
     id_type = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("doc_id", id_type),
@@ -155,10 +156,11 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
 
 
 def remove_repeated(docs: DataFrame, size: int = 13) -> DataFrame:
-    """Texts of ``docs`` (unique integer ``doc_id``, ``text``) without repeated windows.
+    """Texts of ``docs`` (integer ``doc_id``, ``text``) without repeated windows.
 
     Returns ``doc_id``, ``kept_text``, ``n_words`` and ``n_removed`` (words). What is kept keeps its white
-    space; a text without repeated windows is unchanged, a null text stays null with no words.
+    space; a text without repeated windows is unchanged, a null text stays null with no words. Rows that share a
+    ``doc_id`` take nothing from each other, and a text without one is kept whole and takes nothing from others.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("kept_text", T.BinaryType()),

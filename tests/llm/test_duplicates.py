@@ -92,6 +92,21 @@ def test_repeated_bytes_without_an_id_stay(spark):
     assert found == [("1", 294), ("2", 300), ("None", 0)]
 
 
+def test_repeated_windows_without_an_id_stay(spark):
+    text = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
+    found = sorted((str(r["doc_id"]), r["n_removed"]) for r in remove_repeated(docs).collect())
+    assert found == [("1", 0), ("1", 0), ("2", 20), ("None", 0)]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "another text"), (4, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in found if r["n_shingles"] == 2)[0] == (1, 1, True)
+    assert sorted((r["component_id"], r["kept"]) for r in found if r["n_shingles"] == 2) == [(1, False), (1, True)]
+    assert len(found) == len({r["doc_id"] for r in found}) == 4 and sum(r["kept"] for r in found) == 3
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated, remove_repeated_bytes])
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

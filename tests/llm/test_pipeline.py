@@ -52,3 +52,9 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
         assert sorted(r["text"] for r in found) == sorted(left)
         assert len({r["doc_id"] for r in found} - {None}) == len(left)
         assert {r["doc_id"] for r in found if r["text"] == texts[0]} == {1}
+
+
+def test_clean_lines_leaves_a_column_named_quality(spark, tmp_path):
+    docs = spark.createDataFrame([(1, _text(0), 1)], "doc_id long, text string, quality int")
+    found = corpus_pipeline.clean_lines(spark, docs, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [(1, _text(0), 1)]

@@ -47,6 +47,24 @@ def test_failing_lines_are_removed(spark):
     assert judge_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_column_named_like_the_result(spark):
+    docs = spark.createDataFrame([(1, "one two", 7)], "doc_id long, text string, quality int")
+    assert judge_lines(docs).select("quality.n_words").first()[0] == 2
+    other = judge_lines(docs, result="lines")
+    assert other.columns == [*docs.columns, "lines"] and other.first()["quality"] == 7
+
+
+def test_hosts_by_suffix_port_and_address(spark):
+    # Made-up hosts: one bad shop under co.in says nothing about others there.
+    outcomes = [(f"s{i}.shop.co.in:80{i}", False) for i in range(20)] * 5 + [(f"www.d{i}.co.in", True) for i in range(20)] * 5
+    outcomes += [("10.1.2.3", False), ("10.1.2.3:8080", False)] * 20 + [("10.9.2.3", True)] * 40
+    reputation = host_reputation(spark.createDataFrame(outcomes, "host string, good boolean"))
+    hosts = {"new.shop.co.in": "block", "s1.shop.co.in:9": "block", "new.co.in": "allow", "www.other.co.in": "allow", "10.1.2.3:1": "block",
+             "10.9.2.3": "allow", "10.7.2.3": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(hosts)], "page_id long, url string")
+    assert {r["host"]: r["verdict"] for r in filter_urls(pages, reputation, ()).collect()} == hosts
+
+
 def test_url_rules_and_reputation(spark):
     good = [("fine.net", True)] * 30 + [("sub.bad.net", False)] * 30 + [("new.bad.net", True)] + [("fine.net", None)]
     reputation = host_reputation(spark.createDataFrame(good, "host string, good boolean"))
@@ -76,6 +94,13 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_words_keep_their_combining_marks(spark):
+    hindi = "\u0939\u093f\u0928\u094d\u0926\u0940 \u092e\u0947\u0902"  # two words with vowel signs
+    model = fit_languages(spark.createDataFrame([(hindi, "hi"), ("in english", "en")], "text string, lang string"))
+    assert set(model.known) == {*hindi.split(), "in", "english"}
+    assert model.predict([hindi])[0][0] == "hi" and set(model.known) == {*hindi.split(), "in", "english"}
+
+
 def test_benchmark_matches(spark):
     item = " ".join(f"q{i}" for i in range(30))
     changed = item.replace("q29", "other")
