@@ -29,7 +29,7 @@ def _with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove failing lines; documents that fail the quality rules go."""
-    judged = judge_lines(docs).where("quality.kept").withColumn("_clean", F.col("quality.clean_text"))
+    judged = judge_lines(docs, result="_judged").where("_judged.kept").withColumn("_clean", F.col("_judged.clean_text"))
     return _with_text(judged, docs.columns, "_clean")
 
 
