@@ -99,9 +99,10 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     (posterior mean of the share of good pages) and its bounds ``rate_low`` and ``rate_high``, ``z`` posterior
     deviations away. The row of a domain or suffix is what to expect of a host below it without labelled pages.
     """
-    hosts = (outcomes.where(F.col("good").isNotNull() & (F.col("host") != ""))
-             .groupBy(without_port(F.col("host")).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
-             .withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}))
+    hosts = checkpoint_frame(
+        outcomes.where(F.col("good").isNotNull() & (F.col("host") != ""))
+        .groupBy(without_port(F.col("host")).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
+        .withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
 
