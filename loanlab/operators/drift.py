@@ -8,19 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.functions.columns import is_missing
-from loanlab.operators.ordering import running_totals
+from loanlab.operators.ordering import checkpoint_frame, running_totals
 
 
-def _stacked(old: DataFrame, new: DataFrame, cols: Sequence[str], kind: str) -> DataFrame:
-    """Present values by column with their numbers of rows in both tables: ``feature, value, in_old, in_new``."""
+def _counted(old: DataFrame, new: DataFrame, numeric: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """How many rows of both tables have each value: ``feature, number, label, in_old, in_new``.
+
+    Missing values are counted under two nulls. Each table is read once for all its columns.
+    """
     def values(df: DataFrame, is_old: int) -> DataFrame:
         types = dict(df.dtypes)
-        pairs = [F.struct(F.lit(c).alias("feature"), F.when(~is_missing(c, types[c]), F.col(c).cast(kind)).alias("value")) for c in cols]
-        return df.select(F.inline(F.array(*pairs))).where("value is not null").groupBy("feature", "value").agg(
-            F.count("*").alias("n")).select("feature", "value", *[
-                (F.col("n") if side == is_old else F.lit(0)).cast("long").alias(name) for name, side in (("in_old", 1), ("in_new", 0))])
-
-    return values(old, 1).unionByName(values(new, 0)).groupBy("feature", "value").agg(
+        cells = [F.struct(F.lit(c).alias("feature"), *[
+            (F.when(~is_missing(c, types[c]), F.col(c)) if c in cols else F.lit(None)).cast(kind).alias(name)
+            for name, kind, cols in (("number", "double", numeric), ("label", "string", labels))]) for c in [*numeric, *labels]]
+        return df.select(F.inline(F.array(*cells))).groupBy("feature", "number", "label").agg(F.count("*").alias("n")).select(
+            "feature", "number", "label", *[(F.col("n") if side == is_old else F.lit(0)).cast("long").alias(name)
+                                            for name, side in (("in_old", 1), ("in_new", 0))])
+
+    return values(old, 1).unionByName(values(new, 0)).groupBy("feature", "number", "label").agg(
         F.sum("in_old").alias("in_old"), F.sum("in_new").alias("in_new"))
 
 
@@ -35,33 +40,35 @@ def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(totals), "feature")
 
 
-def numeric_distances(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _numeric_distances(counts: DataFrame) -> DataFrame:
     """``feature, distance``: the largest difference between the two cumulative distributions.
 
-    Values are counted first, then both distributions are summed along the same ranges of values, so
-    no column is sorted in one task. Null where a table has no value; columns without any are left out.
+    Both distributions are summed along the same ranges of values, so no column is sorted in one task.
+    Null where a table has no value; columns without any are left out.
     """
-    both = running_totals(_stacked(old, new, cols, "double"), ["feature"], "value", ["in_old", "in_new"])
+    both = running_totals(counts.where("number is not null"), ["feature"], "number", ["in_old", "in_new"])
     a, b = _shares("cum_in_old", "cum_in_new")
     return _with_totals(both).groupBy("feature").agg(F.max(F.abs(a - b)).alias("distance"))
 
 
-def label_distances(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _label_distances(counts: DataFrame) -> DataFrame:
     """``feature, distance``: half the summed differences between the labels' shares, labels taken as stored."""
     a, b = _shares("in_old", "in_new")
-    return _with_totals(_stacked(old, new, cols, "string")).groupBy("feature").agg((F.sum(F.abs(a - b)) / 2).alias("distance"))
+    return _with_totals(counts.where("label is not null")).groupBy("feature").agg((F.sum(F.abs(a - b)) / 2).alias("distance"))
 
 
-def missing_shares(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
-    """``feature`` and, as ``name``, the share of rows where it is null or NaN; null without rows."""
-    types = dict(df.dtypes)
-    shares = df.agg(*[F.avg(is_missing(c, types[c]).cast("int")).alias(c) for c in cols])
-    return shares.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias(name)) for c in cols])))
+def _missing_shares(counts: DataFrame) -> DataFrame:
+    """``feature, missing_old, missing_new``: the shares of rows where it is null or NaN; null without rows."""
+    missing = F.col("number").isNull() & F.col("label").isNull()
+    return counts.groupBy("feature").agg(*[
+        F.try_divide(F.sum(F.when(missing, F.col(f"in_{side}")).otherwise(0)), F.sum(f"in_{side}")).alias(f"missing_{side}")
+        for side in ("old", "new")])
 
 
 def drift(old: DataFrame, new: DataFrame, numeric: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """One row per column: its missing shares in both tables and the distance of its present values, 0 to 1."""
-    cols = [*numeric, *labels]
-    distances = numeric_distances(old, new, numeric).unionByName(label_distances(old, new, labels))
-    return (missing_shares(old, cols, "missing_old").join(missing_shares(new, cols, "missing_new"), "feature")
-            .join(distances, "feature", "left").select("feature", "missing_old", "missing_new", "distance"))
+    counts = checkpoint_frame(_counted(old, new, numeric, labels))
+    features = old.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, [*numeric, *labels]))).alias("feature"))
+    return (features.join(_missing_shares(counts), "feature", "left")
+            .join(_numeric_distances(counts).unionByName(_label_distances(counts)), "feature", "left")
+            .select("feature", "missing_old", "missing_new", "distance"))

@@ -67,14 +67,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
         .otherwise(f),
     )
-    staged = staged.withColumn("_texts", texts)
+    # Generated as one row a line, not as a plain column: a filter on the parsed values would otherwise be
+    # pushed below the parsing and split the line again for every column it looks at.
+    staged = staged.select("file_name", "line_no", "line", "clean", F.explode(F.array(texts)).alias("_texts"))
     values, oks = [], []
     for i, (name, sql_type) in enumerate(EXPORT_COLUMNS):
         text = F.get(F.col("_texts"), i)
         value, ok = _typed(text, sql_type)
         values.append(value.alias(name))
         oks.append(ok)
-    all_ok = F.col("_fields").isNotNull()
+    all_ok = F.col("_texts").isNotNull()
     for ok in oks:
         all_ok = all_ok & ok
     kind = (

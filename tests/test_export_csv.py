@@ -13,7 +13,7 @@ import pytest
 
 from loanlab.plans import ingest
 from loanlab.schema import EXPORT_COLUMNS, EXPORT_HEADER
-from loanlab.sources.export_csv import classify_lines
+from loanlab.sources.export_csv import classify_lines, valid_records
 from loanlab.streaming import jobs
 from tests.conftest import data_root
 
@@ -156,3 +156,9 @@ def test_stream_without_a_valid_line(spark, tmp_path):
     loaded = jobs.run_csv_ingest(spark, *(str(tmp_path / name) for name in ("in", "table", "quarantine", "checkpoint")))
     assert loaded.collect() == []
     assert loaded.columns == ["file_name", "line_no", *(name for name, _ in EXPORT_COLUMNS)]
+
+
+def test_accepted_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "x")], "file_name string, line_no int, line string")
+    plan = valid_records(classify_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
