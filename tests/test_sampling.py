@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlab.operators.neighbours import approx_neighbours, exact_neighbours
+from loanlab.operators.neighbours import Cells, approx_neighbours, exact_neighbours
 from loanlab.operators.sampling import approx_undersample, exact_undersample
 from loanlab.operators.smote import smote
 from loanlab.plans import features
@@ -57,6 +57,17 @@ def test_exact_neighbours_with_a_crowded_slab(spark):
     assert found == _brute(rows, 5)
 
 
+def test_cells_near_a_vector_are_few_and_complete():
+    vecs = np.random.default_rng(4).normal(size=(20_000, 4)) * [5, 4, 3, 2]
+    cells, radius = Cells(vecs[:2000], 6), np.full(50, 0.5)
+    own = cells.of(vecs)
+    row, reached = cells.within(vecs[:50], radius)
+    assert len(reached) < 50 * 6
+    for i in range(50):
+        near = np.linalg.norm(vecs - vecs[i], axis=1) <= 0.5
+        assert set(own[near]) <= set(reached[row == i])
+
+
 def test_exact_neighbours_with_few_points(spark):
     pts, rows = _points(spark, 3, 2, 2)
     got = exact_neighbours(pts, "id", "v", 5).collect()
