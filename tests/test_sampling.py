@@ -186,3 +186,12 @@ def test_exact_undersample_with_a_heavily_repeated_key(spark, monkeypatch):
     assert 980 <= out.filter("loan_id = 7").count() <= 1240
     again = exact_undersample(df.repartition(7), "is_default", "loan_id", 3)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_balanced_rows_are_returned_without_caching(spark, tmp_path):
+    rows = [(1, [float(i) for i in range(37)], 0), (None, [0.5] * 37, 1)]
+    balanced = spark.createDataFrame(rows, "source_id long, features array<double>, is_default int")
+    written = features._exported(balanced, str(tmp_path / "csv"))
+    assert not written.is_cached
+    assert sorted(map(str, written.collect())) == sorted(map(str, balanced.collect()))
+    assert csv_scan(spark, str(tmp_path / "csv")).count() == 2
