@@ -102,3 +102,9 @@ def test_model_comparison(spark):
     none, under, smote = (sizes[s].pop() for s in ("none", "undersample", "smote"))
     assert under < none < smote and under % 2 == smote % 2 == 0  # both classes are equal after balancing
     assert all(r["auc"] >= 0.6 for r in rows if r["model"] == "forest" and r["feature_set"] == "all")
+
+
+def test_balanced_rows_are_made_once(spark):
+    split = training.prepared_once(training.holdout(spark, folder()))
+    for rows in (split.train, split.test, training.balanced_rows(split, "undersample")):
+        assert not any("loan_records" in file for file in rows.inputFiles()) and rows.count() > 0
