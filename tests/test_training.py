@@ -108,3 +108,10 @@ def test_balanced_rows_are_made_once(spark):
     split = training.prepared_once(training.holdout(spark, folder()))
     for rows in (split.train, split.test, training.balanced_rows(split, "undersample")):
         assert not any("loan_records" in file for file in rows.inputFiles()) and rows.count() > 0
+
+
+def test_rows_in_one_partition_are_dealt_out_for_a_fit(spark):
+    rows = models.dealt_evenly(spark.range(600_000).coalesce(1))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and len(sizes) >= 3 and max(sizes) <= 1.01 * models.MAX_FIT_ROWS
+    assert models.dealt_evenly(spark.range(50)).rdd.getNumPartitions() == 1
