@@ -24,6 +24,7 @@ from loanlab.plans.training import FOREST, _fit_forest, _fit_once, _key
 from loanlab.schema import CATEGORY_COLUMNS, EXPORT_COLUMNS, FEATURE_COLUMNS, LABEL, NUMERIC_FEATURES
 from loanlab.session import fresh_output
 from loanlab.sources.export_csv import classify_lines, load_summary, quarantined_lines, valid_records
+from loanlab.sources.sinks import stored
 from loanlab.sources.tables import loan_csv_lines, loan_records
 
 LOADED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in [("file_name", "string"), ("line_no", "int"), *EXPORT_COLUMNS])
@@ -116,6 +117,11 @@ def scoring_counts(records: DataFrame, scored: DataFrame) -> DataFrame:
         (F.sum("complete") - F.sum("scored")).alias("unseen_labels"), F.sum("scored").alias("n_scored"))
 
 
+def _parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid records of the export lines, parsed once for scoring and counting."""
+    return stored(valid_records(classify_lines(loan_csv_lines(spark, data_dir))), "application_records")
+
+
 def score_new_applications(spark: SparkSession, data_dir: str, seed: int = SEED,
                            counts_path: str | None = None) -> DataFrame:
     """Score the valid, complete export records with the forest fitted on the loan table.
@@ -123,8 +129,8 @@ def score_new_applications(spark: SparkSession, data_dir: str, seed: int = SEED,
     The new folder ``counts_path`` gets the numbers of scored and skipped records of every export file.
     """
     model, dictionary = full_table_forest(spark, data_dir, seed)
-    records = valid_records(classify_lines(loan_csv_lines(spark, data_dir)))
-    scored = score_applications(records, model, dictionary)
+    records = _parsed_records(spark, data_dir)
+    scored = stored(score_applications(records, model, dictionary), "scored_applications")
     scoring_counts(records, scored).write.parquet(counts_path or fresh_output(spark, "scoring_counts"))
     return scored
 
@@ -137,8 +143,9 @@ def application_score_reasons(spark: SparkSession, data_dir: str, seed: int = SE
     """
     out = out_dir or fresh_output(spark, "score_reasons")
     model, dictionary = full_table_forest(spark, data_dir, seed)
-    records = valid_records(classify_lines(loan_csv_lines(spark, data_dir)))
-    scored = models.forest_scores(model, application_vectors(records, dictionary), ["file_name", "line_no", "loan_id", "features"])
+    records = _parsed_records(spark, data_dir)
+    scored = stored(models.forest_scores(model, application_vectors(records, dictionary), ["file_name", "line_no", "loan_id", "features"]),
+                    "scored_applications")
     scoring_counts(records, scored).write.parquet(f"{out}/counts")
     names = [name.removesuffix("_index") for name in FEATURE_COLUMNS]
     return with_reasons(scored.drop("prediction"), model, f"{out}/forest", names)

@@ -115,3 +115,9 @@ def test_rows_in_one_partition_are_dealt_out_for_a_fit(spark):
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600_000 and len(sizes) >= 3 and max(sizes) <= 1.01 * models.MAX_FIT_ROWS
     assert models.dealt_evenly(spark.range(50)).rdd.getNumPartitions() == 1
+
+
+def test_applications_are_parsed_and_scored_once(spark):
+    for job in (ingest.score_new_applications, ingest.application_score_reasons):
+        files = job(spark, folder()).inputFiles()
+        assert files and all("scored_applications" in file for file in files)
