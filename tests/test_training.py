@@ -117,6 +117,21 @@ def test_rows_in_one_partition_are_dealt_out_for_a_fit(spark):
     assert models.dealt_evenly(spark.range(50)).rdd.getNumPartitions() == 1
 
 
+def test_a_fit_computes_its_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(number):
+        made.add(1)
+        return [float(number % 7), float(number % 3)]
+
+    rows = spark.range(500).select(features("id").alias("features"), F.expr("int(id % 2)").alias("is_default"))
+    models.fit_forest(rows, num_trees=2, max_depth=2, categories={0: 7})
+    assert made.value == 500
+    models.fit_linear_svc(rows, max_iter=2)
+    assert made.value == 1000
+
+
 def test_applications_are_parsed_and_scored_once(spark):
     for job in (ingest.score_new_applications, ingest.application_score_reasons):
         files = job(spark, folder()).inputFiles()
