@@ -132,6 +132,21 @@ def test_a_fit_computes_its_rows_once(spark):
     assert made.value == 1000
 
 
+def test_smote_computes_its_loans_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(number):
+        made.add(1)
+        return [float(number % 50)] * len(FEATURE_COLUMNS)
+
+    loans = spark.range(200).select(F.col("id").alias("loan_id"), features("id").alias("features"), F.expr("int(id % 4 = 0)").alias("is_default"))
+    split = training.Holdout(loans, loans.select("loan_id").limit(0), 0, None)
+    counts = training.balanced_rows(split, "smote").groupBy("is_default").count().collect()
+    assert [r["count"] for r in counts] == [150, 150]
+    assert made.value == 200
+
+
 def test_applications_are_parsed_and_scored_once(spark):
     for job in (ingest.score_new_applications, ingest.application_score_reasons):
         files = job(spark, folder()).inputFiles()
